@@ -98,7 +98,7 @@ def valid_int_date(n: Column | str) -> Column:
     """yyyymmdd integer to DATE, NULL for anything that is not an 8-digit real date (never fails)."""
     n = _col(n)
     text = int_date_text(n)
-    return F.when((n > 0) & (F.length(text) == 8), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when((n > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
 
 
 def repaired_sales(sales: Column | str, quantity: Column | str, price: Column | str) -> Column:

@@ -495,3 +495,22 @@ def approx_monthly_customers(spark: SparkSession, folder: str, ctx: RunContext |
         F.approx_count_distinct("sls_cust_id", rsd).cast("double").alias("estimated_customers"),
         F.approx_count_distinct("sls_ord_num", rsd).cast("double").alias("estimated_orders"),
     )
+
+
+# -- layouts ---------------------------------------------------------------------------------
+
+def silver_join_layout(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """Customer-side silver tables stored bucketed by join key; the dimension built from them."""
+    from lakeward.plans.layout import silver_join_layout as build
+
+    c = _ctx(ctx)
+    return build(spark, silver_frames(spark, folder, c), c)
+
+
+def fact_month_layout(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                      store: TableStore | None = None) -> DataFrame:
+    """The fact stored partitioned by order month; one row per stored partition."""
+    from lakeward.plans.layout import month_partitions, write_fact_by_month
+
+    s = star(spark, folder, ctx)
+    return month_partitions(write_fact_by_month(_store(spark, store), s["fact_sales"]))

@@ -148,24 +148,37 @@ def build_gold(silver: dict[str, DataFrame], ctx: RunContext, buckets: int | Non
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 
-def gold_layer(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext, buckets: int | None = None) -> dict[str, DataFrame]:
-    """Refresh both dimensions, then the fact from them; check the grain; publish all three or none.
+def stage_gold(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
+               buckets: int | None = None) -> tuple[list, dict[str, DataFrame]]:
+    """Stage both dimensions, then the fact built from the staged dimensions, then check the grain.
 
-    The dimensions are staged first and the fact is built from the staged copies, so
-    the surrogate keys in the fact are those of the same refresh. Nothing is visible to
-    readers until the single commit at the end.
+    Nothing is published. Raises :class:`GrainViolation` when a declared key repeats.
+    Returns the staged versions and the staged tables read back.
     """
     dims = build_gold(silver, ctx, buckets)
+    spark = store.spark
     staged_dc = store.stage("gold", "dim_customers", dims["dim_customers"])
     staged_dp = store.stage("gold", "dim_products", dims["dim_products"])
-    spark = store.spark
     dc = spark.read.parquet(staged_dc.path)
     dp = spark.read.parquet(staged_dp.path)
     staged_fact = store.stage("gold", "fact_sales", fact_sales(silver["crm_sales_details"], dp, dc, ctx))
     fact = spark.read.parquet(staged_fact.path)
-    report = grain_report({"dim_customers": dc, "dim_products": dp, "fact_sales": fact}).collect()
+    tables = {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
+    report = grain_report(tables).collect()
     if not all(r["publish"] for r in report):
         bad = [r["check_name"] for r in report if r["duplicate_groups"] > 0]
         raise GrainViolation(f"grain violated by {bad}; previous gold tables kept")
-    store.commit([staged_dc, staged_dp, staged_fact])
+    return [staged_dc, staged_dp, staged_fact], tables
+
+
+def gold_layer(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
+               buckets: int | None = None) -> dict[str, DataFrame]:
+    """Refresh both dimensions, then the fact from them; check the grain; publish all three or none.
+
+    The dimensions are staged first and the fact is built from the staged copies, so
+    the surrogate keys in the fact are those of the same refresh. Nothing is visible to
+    readers until the single commit at the end.
+    """
+    staged, _ = stage_gold(store, silver, ctx, buckets)
+    store.commit(staged)
     return store.read_set("gold", GOLD_TABLES)

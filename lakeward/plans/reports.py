@@ -171,13 +171,13 @@ def shipping_lag_by_month(fact: DataFrame, slow_days: int = 7) -> DataFrame:
 def category_product_list(dim_prod: DataFrame) -> DataFrame:
     """Per (category, subcategory): distinct current product numbers, sorted and comma-joined.
 
-    Distinct numbers are deduplicated by a partial aggregation first; the string is then
-    built by ``listagg`` with an ordering, one bounded list per subcategory.
+    Numbers are deduplicated by a partially aggregated ``distinct`` first, so each list
+    holds one entry per product; the string itself is the requested output.
     """
     distinct_numbers = dim_prod.select("category", "subcategory", "product_number").distinct()
     groups = distinct_numbers.groupBy("category", "subcategory").agg(
         F.count("product_number").alias("product_count"),
-        F.listagg("product_number", F.lit(", ")).withinGroup(F.col("product_number").asc()).alias("product_numbers"),
+        F.array_join(F.array_sort(F.collect_list("product_number")), ", ").alias("product_numbers"),
     )
     return groups.select(
         "category", "subcategory", "product_count",

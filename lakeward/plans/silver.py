@@ -142,28 +142,36 @@ def clean_categories(bronze: DataFrame, ctx: RunContext) -> DataFrame:
     return bronze.select("id", "cat", "subcat", "maintenance", "_bronze_loaded_at", *_lineage(ctx, "ERP"))
 
 
-def rejected_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows silver drops for a missing or malformed key, with the reason."""
-    cust = customers.where(F.col("cst_id").isNull()).select(
+def rejected_customers(customers: DataFrame) -> DataFrame:
+    """Customer rows silver drops (NULL cst_id), in quarantine shape."""
+    return customers.where(F.col("cst_id").isNull()).select(
         F.lit("crm_cust_info").alias("source_table"),
         F.lit("null_id").alias("reason"),
         F.col("cst_id").alias("id"),
         F.col("cst_key").alias("business_key"),
         "_bronze_loaded_at",
     )
+
+
+def rejected_products(products: DataFrame) -> DataFrame:
+    """Product rows silver drops (NULL id, NULL key or short key), with the reason."""
     reason = (
         F.when(F.col("prd_id").isNull(), "null_id")
         .when(F.col("prd_key").isNull(), "null_key")
         .when(F.length(C.trim_spaces("prd_key")) < 7, "short_key")
     )
-    prod = products.where(~product_key_valid()).select(
+    return products.where(~product_key_valid()).select(
         F.lit("crm_prd_info").alias("source_table"),
         reason.alias("reason"),
         F.col("prd_id").alias("id"),
         F.col("prd_key").alias("business_key"),
         "_bronze_loaded_at",
     )
-    return cust.unionByName(prod)
+
+
+def rejected_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows silver drops for a missing or malformed key, with the reason."""
+    return rejected_customers(customers).unionByName(rejected_products(products))
 
 
 SILVER_BUILDERS = {
