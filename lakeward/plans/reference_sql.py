@@ -2,16 +2,28 @@
 
 Each ``<query>.sql`` file beside this module is DuckDB SQL over the six source tables,
 registered as views under their table names, written independently of the DataFrame
-code. Tests run both and compare the results as multisets.
+code. A file may use another query's result as a subquery by writing its name in braces,
+``{silver_customers}``; the text of that file is put in its place. Tests run both and
+compare the results as multisets.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_INCLUDE = re.compile(r"\{(\w+)\}")
+
+
+def _expand(name: str, texts: dict[str, str], seen: tuple[str, ...] = ()) -> str:
+    if name in seen:
+        raise ValueError(f"reference SQL includes itself: {' -> '.join(seen + (name,))}")
+    body = texts[name]
+    return _INCLUDE.sub(lambda m: "(" + _expand(m.group(1), texts, seen + (name,)) + ")", body)
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file in this package."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Query name -> SQL text, for every ``.sql`` file in this package, includes expanded."""
+    texts = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return {name: _expand(name, texts) for name in texts}
