@@ -15,6 +15,10 @@ outgrows one executor. These operators number rows exactly without either:
 
 The result is equal to ``row_number()`` over the requested order, with exact ties
 broken arbitrarily (identical sort keys).
+
+Both operators first measure sizes with one partially aggregated count. Groups (or a
+whole table) of at most ``max_task_rows`` rows are numbered by a plain window, whose
+largest task is then bounded by that check; only larger ones take the range-split path.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ _PART = "_nb_bucket"
 _POS = "_nb_pos"
 _POS_MASK = (1 << 33) - 1
 
+# Largest number of rows one task may number on its own (plain window).
+MAX_TASK_ROWS = 2_000_000
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets is not None:
@@ -52,11 +59,19 @@ def _freeze_ranges(df: DataFrame, order: list[SortKey], buckets: int) -> DataFra
 
 
 def dense_keys(
-    df: DataFrame, order: list[SortKey], name: str, buckets: int | None = None
+    df: DataFrame, order: list[SortKey], name: str, buckets: int | None = None,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """Add ``name`` (BIGINT) numbering all rows 1..N in ``order``, without a single-task window."""
+    """Add ``name`` (BIGINT) numbering all rows 1..N in ``order``.
+
+    Up to ``max_task_rows`` rows are numbered by one window; more take the range-split path.
+    """
     spark = df.sparkSession
     columns = df.columns
+    if df.count() <= max_task_rows:
+        # The count above bounds this single-task window.
+        w = Window.orderBy(*sort_exprs(order))
+        return df.select(F.row_number().over(w).cast("bigint").alias(name), *columns)
     frozen = _freeze_ranges(df, order, _bucket_count(df, buckets))
     counts = sorted(
         (r[0], r[1]) for r in frozen.groupBy(_PART).count().collect()
@@ -72,21 +87,63 @@ def dense_keys(
     return numbered.select(name, *columns)
 
 
+def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def split_hot_groups(
+    df: DataFrame, group_cols: list[str], max_task_rows: int = MAX_TASK_ROWS,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows into (groups of at most ``max_task_rows`` rows, rows of larger groups or None).
+
+    One partially aggregated count per group finds the hot groups; at most
+    N / max_task_rows of them exist, which bounds the broadcast key list.
+    """
+    spark = df.sparkSession
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nb_rows"))
+    hot_schema = sizes.select(*group_cols).schema
+    hot = sizes.where(F.col("_nb_rows") > max_task_rows).select(*group_cols).collect()
+    if not hot:
+        return df, None
+    hot_df = F.broadcast(spark.createDataFrame(hot, hot_schema))
+    cold = df.join(hot_df, _null_safe_match(df, hot_df, group_cols), "left_anti")
+    hot_rows = df.join(hot_df, _null_safe_match(df, hot_df, group_cols), "left_semi")
+    return cold, hot_rows
+
+
 def ranks_within(
     df: DataFrame,
     group_cols: list[str],
     order: list[SortKey],
     name: str,
     buckets: int | None = None,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name`` (INT): the 1-based row number of each row within its group, in ``order``.
 
     NULL group values form one group. Equal to
-    ``row_number().over(Window.partitionBy(group_cols).orderBy(order))`` but a hot group
-    is split across tasks instead of landing in one.
+    ``row_number().over(Window.partitionBy(group_cols).orderBy(order))``. Groups of more
+    than ``max_task_rows`` rows are split across tasks by range; the others use the plain
+    window, whose tasks the group count bounds.
     """
     if not group_cols:
-        return dense_keys(df, order, name, buckets).withColumn(name, F.col(name).cast("int"))
+        return dense_keys(df, order, name, buckets, max_task_rows).withColumn(name, F.col(name).cast("int"))
+    cold, hot = split_hot_groups(df, group_cols, max_task_rows)
+    window = Window.partitionBy(*group_cols).orderBy(*sort_exprs(order))
+    numbered = cold.withColumn(name, F.row_number().over(window).cast("int"))
+    if hot is None:
+        return numbered
+    return numbered.unionByName(split_ranks(hot, group_cols, order, name, buckets))
+
+
+def split_ranks(
+    df: DataFrame, group_cols: list[str], order: list[SortKey], name: str, buckets: int | None,
+) -> DataFrame:
+    """Range-split numbering within groups (for groups too large for one task)."""
     spark = df.sparkSession
     columns = df.columns
     full_order = [asc(g) for g in group_cols] + list(order)

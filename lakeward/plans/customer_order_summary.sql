@@ -7,5 +7,5 @@ t AS (
   FROM f WHERE customer_key <> -1 GROUP BY customer_key
 )
 SELECT t.customer_key, dc.customer_id, dc.country, t.first_order_date, t.last_order_date, t.orders, t.lines,
-       t.sales_amount_total, t.sales_amount_total::DOUBLE / t.orders AS avg_order_value
+       t.sales_amount_total, t.sales_amount_total::DOUBLE / nullif(t.orders, 0) AS avg_order_value
 FROM t LEFT JOIN dc ON t.customer_key = dc.customer_key

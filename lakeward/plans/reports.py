@@ -270,7 +270,7 @@ def customer_order_summary(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
     return joined.select(
         "customer_key", "customer_id", "country", "first_order_date", "last_order_date", "orders", "lines",
         "sales_amount_total",
-        (F.col("sales_amount_total") / F.col("orders")).cast("double").alias("avg_order_value"),
+        F.try_divide(F.col("sales_amount_total").cast("double"), F.col("orders")).alias("avg_order_value"),
     )
 
 

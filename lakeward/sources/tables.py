@@ -10,12 +10,10 @@ from lakeward.schemas import SOURCE_TABLES, bronze_schema
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one bronze table ``<folder>/<table>.parquet`` with its declared schema.
 
-    Columns are selected by name in declared order, so a file with extra columns or a
-    different column order still yields the declared shape.
+    The schema is given to the reader, so no file footer is read to infer it, and
+    columns bind by name: extra columns in the files are not read at all.
     """
-    schema = bronze_schema(table)
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(bronze_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
 def read_sources(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
