@@ -83,15 +83,24 @@ def int_date_text(n: Column | str) -> Column:
     return _col(n).cast("string")
 
 
+def eight_characters(n: Column | str) -> Column:
+    """Whether an integer's decimal text, sign included, is 8 characters long (numeric test)."""
+    n = _col(n)
+    return n.between(10_000_000, 99_999_999) | n.between(-9_999_999, -1_000_000)
+
+
 def int_to_date(n: Column | str) -> Column:
     """yyyymmdd integer to DATE.
 
     NULL when the value is NULL, 0, or its decimal text is not 8 characters long.
-    An 8-character value that names no calendar day fails the job (ANSI parsing).
+    An 8-character value that names no calendar day fails the job (ANSI ``make_date``).
+    The date is assembled from integer arithmetic, which avoids formatting and parsing text.
     """
     n = _col(n)
-    text = int_date_text(n)
-    return F.when((n != 0) & (F.length(text) == 8), F.to_date(text, "yyyyMMdd"))
+    year = F.floor(n / 10_000).cast("int")
+    month = (F.floor(n / 100) % 100).cast("int")
+    day = (n % 100).cast("int")
+    return F.when(eight_characters(n), F.make_date(year, month, day))
 
 
 def valid_int_date(n: Column | str) -> Column:

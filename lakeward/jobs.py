@@ -151,8 +151,7 @@ def gold_layer(spark: SparkSession, folder: str, ctx: RunContext | None = None,
     """
     c = _ctx(ctx)
     st = _store(spark, store)
-    S.silver_layer(st, read_sources(spark, folder), c)
-    silver = {t: st.read("silver", t) for t in S.SILVER_BUILDERS}
+    _, silver = S.publish_silver(st, read_sources(spark, folder), c)
     return G.gold_layer(st, silver, c)["fact_sales"]
 
 

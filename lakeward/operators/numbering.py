@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeward.operators.ordering import SortKey, asc, sort_exprs
-from lakeward.session import scratch_path
+from lakeward.session import materialize, scratch_path
 
 _PART = "_nb_bucket"
 _POS = "_nb_pos"
@@ -68,10 +68,12 @@ def dense_keys(
     """
     spark = df.sparkSession
     columns = df.columns
-    if df.count() <= max_task_rows:
+    rows = materialize(df, "unnumbered")
+    if rows.count() <= max_task_rows:
         # The count above bounds this single-task window.
         w = Window.orderBy(*sort_exprs(order))
-        return df.select(F.row_number().over(w).cast("bigint").alias(name), *columns)
+        return rows.select(F.row_number().over(w).cast("bigint").alias(name), *columns)
+    df = rows
     frozen = _freeze_ranges(df, order, _bucket_count(df, buckets))
     counts = sorted(
         (r[0], r[1]) for r in frozen.groupBy(_PART).count().collect()

@@ -179,6 +179,6 @@ def gold_layer(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
     the surrogate keys in the fact are those of the same refresh. Nothing is visible to
     readers until the single commit at the end.
     """
-    staged, _ = stage_gold(store, silver, ctx, buckets)
+    staged, tables = stage_gold(store, silver, ctx, buckets)
     store.commit(staged)
-    return store.read_set("gold", GOLD_TABLES)
+    return tables

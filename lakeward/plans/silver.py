@@ -185,13 +185,16 @@ SILVER_BUILDERS = {
 GATED = ("crm_cust_info", "crm_prd_info")
 
 
-def rejected_count(table: str, bronze: DataFrame) -> int:
-    """Rows the silver load of ``table`` drops for a bad key."""
-    if table == "crm_cust_info":
-        return bronze.where(F.col("cst_id").isNull()).count()
-    if table == "crm_prd_info":
-        return bronze.where(~product_key_valid()).count()
-    return 0
+def rejected_rows() -> dict[str, F.Column]:
+    """Per source table, the predicate of rows its silver load drops for a bad key."""
+    return {"crm_cust_info": F.col("cst_id").isNull(), "crm_prd_info": ~product_key_valid()}
+
+
+def source_counts(table: str, bronze: DataFrame) -> tuple[int, int]:
+    """(rows read, rows rejected) of one source table, in one aggregation pass."""
+    rejected = rejected_rows().get(table, F.lit(False))
+    row = bronze.agg(F.count(F.lit(1)).alias("n"), F.count_if(rejected).alias("bad")).first()
+    return int(row["n"]), int(row["bad"])
 
 
 def clean_all(bronze: dict[str, DataFrame], ctx: RunContext) -> dict[str, DataFrame]:
@@ -212,22 +215,43 @@ class LoadAudit:
         return self.rows_rejected > 0
 
 
-def load_table(store: TableStore, table: str, bronze: DataFrame, ctx: RunContext) -> LoadAudit:
-    """Build one silver table and publish it; gated tables refuse an empty source first."""
+def stage_table(store: TableStore, table: str, bronze: DataFrame, ctx: RunContext) -> tuple[LoadAudit, object]:
+    """Build one silver table as an unpublished version; gated tables refuse an empty source.
+
+    Returns the load audit and the staged version.
+    """
     start = time.monotonic()
-    if table in GATED:
-        require_rows(bronze, table)
-    rows_read = bronze.count()
-    rejected = rejected_count(table, bronze)
+    rows_read, rejected = source_counts(table, bronze)
+    if table in GATED and rows_read == 0:
+        raise EmptySourceError(f"source table {table} is empty; previous silver table kept")
     staged = store.stage("silver", table, SILVER_BUILDERS[table](bronze, ctx))
-    store.commit([staged])
     elapsed = int((time.monotonic() - start) * 1000)
-    return LoadAudit(table, rows_read, staged.row_count, rejected, elapsed)
+    return LoadAudit(table, rows_read, staged.row_count, rejected, elapsed), staged
+
+
+def load_table(store: TableStore, table: str, bronze: DataFrame, ctx: RunContext) -> LoadAudit:
+    """Build one silver table and publish it on its own."""
+    audit, staged = stage_table(store, table, bronze, ctx)
+    store.commit([staged])
+    return audit
 
 
 def silver_layer(store: TableStore, bronze: dict[str, DataFrame], ctx: RunContext) -> list[LoadAudit]:
-    """Rebuild all six silver tables; each reads only its own bronze table."""
-    return [load_table(store, t, bronze[t], ctx) for t in SILVER_BUILDERS]
+    """Rebuild all six silver tables, each from its own bronze table, and publish them together.
+
+    A failing load (an empty gated source, a record that does not convert) raises before
+    the commit, so every silver table keeps its previous version.
+    """
+    audits, _ = publish_silver(store, bronze, ctx)
+    return audits
+
+
+def publish_silver(store: TableStore, bronze: dict[str, DataFrame], ctx: RunContext):
+    """Like :func:`silver_layer`; also returns the published tables read back, by source name."""
+    results = [stage_table(store, t, bronze[t], ctx) for t in SILVER_BUILDERS]
+    store.commit([staged for _, staged in results])
+    tables = {staged.table: store.spark.read.parquet(staged.path) for _, staged in results}
+    return [audit for audit, _ in results], tables
 
 
 def audit_frame(spark, audits: list[LoadAudit]) -> DataFrame:

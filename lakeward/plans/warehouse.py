@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from lakeward.plans import suites as V
 from lakeward.plans.bronze import read_bronze_extract
 from lakeward.plans.gold import stage_gold
-from lakeward.plans.silver import GATED, SILVER_BUILDERS, require_rows
+from lakeward.plans.silver import SILVER_BUILDERS, stage_table
 from lakeward.schemas import SOURCE_TABLES
 from lakeward.session import RunContext
 from lakeward.sources.store import TableStore
@@ -47,10 +47,8 @@ def rebuild(store: TableStore, source_dir: str, ctx: RunContext, multiline: bool
         staged.append(s)
         bronze[t] = spark.read.parquet(s.path)
     silver: dict[str, DataFrame] = {}
-    for t, build in SILVER_BUILDERS.items():
-        if t in GATED:
-            require_rows(bronze[t], t)
-        s = store.stage("silver", t, build(bronze[t], ctx))
+    for t in SILVER_BUILDERS:
+        _, s = stage_table(store, t, bronze[t], ctx)
         staged.append(s)
         silver[t] = spark.read.parquet(s.path)
     gold_staged, gold = stage_gold(store, silver, ctx)

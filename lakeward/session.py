@@ -86,3 +86,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one intermediate result."""
     return f"{checkpoint_root(spark)}/lakeward-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once under the checkpoint root and return it read back.
+
+    Cuts lineage: later uses read the stored rows instead of recomputing the inputs, and
+    a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "commit_id BIGINT, layer STRING, table_name STRING, path STRING, row_count BIGINT"
@@ -55,14 +55,20 @@ class TableStore:
         partition_by: list[str] | None = None,
         count: bool = True,
     ) -> Staged:
-        """Write ``df`` as a new, unpublished version of ``layer.table``."""
+        """Write ``df`` as a new, unpublished version of ``layer.table``.
+
+        The row count is observed while writing, so it costs no second pass.
+        """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{layer}/{table}/v{version}"
+        observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        if count:
+            df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count() if count else None
+        rows = int(observed.get["rows"]) if count else None
         return Staged(layer, table, path, rows)
 
     def commit(self, staged: Iterable[Staged]) -> int:
