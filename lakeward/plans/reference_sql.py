@@ -16,14 +16,20 @@ _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{(\w+)\}")
 
 
-def _expand(name: str, texts: dict[str, str], seen: tuple[str, ...] = ()) -> str:
+def expand_includes(name: str, texts: dict[str, str], seen: tuple[str, ...] = ()) -> str:
+    """The SQL of ``name`` with every ``{other}`` replaced by the parenthesised SQL of ``other``."""
     if name in seen:
         raise ValueError(f"reference SQL includes itself: {' -> '.join(seen + (name,))}")
     body = texts[name]
-    return _INCLUDE.sub(lambda m: "(" + _expand(m.group(1), texts, seen + (name,)) + ")", body)
+    return _INCLUDE.sub(lambda m: "(" + expand_includes(m.group(1), texts, seen + (name,)) + ")", body)
+
+
+def sql_texts() -> dict[str, str]:
+    """Query name -> raw SQL text of every ``.sql`` file in this package."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in this package, includes expanded."""
-    texts = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
-    return {name: _expand(name, texts) for name in texts}
+    texts = sql_texts()
+    return {name: expand_includes(name, texts) for name in texts}
