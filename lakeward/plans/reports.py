@@ -246,7 +246,8 @@ def repair_impact(cleaned_with_raw: DataFrame) -> DataFrame:
 
 def customers_without_sales(silver_customers: DataFrame, bronze_sales: DataFrame) -> DataFrame:
     """Cleaned customers whose id is on no sales line (NULL sales customer ids ignored)."""
-    buyers = bronze_sales.where(F.col("sls_cust_id").isNotNull()).select(F.col("sls_cust_id").alias("_buyer"))
+    # Distinct buyers first: a customer on millions of lines becomes one row per task.
+    buyers = bronze_sales.where(F.col("sls_cust_id").isNotNull()).select(F.col("sls_cust_id").alias("_buyer")).distinct()
     return silver_customers.join(
         buyers, silver_customers["cst_id"] == buyers["_buyer"], "left_anti"
     ).select("cst_id", "cst_key", "cst_create_date")
