@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeward.operators.ordering import SortKey, asc, sort_exprs
-from lakeward.session import materialize, scratch_path
+from lakeward.session import materialize_counted, scratch_path
 
 _PART = "_nb_bucket"
 _POS = "_nb_pos"
@@ -68,8 +68,8 @@ def dense_keys(
     """
     spark = df.sparkSession
     columns = df.columns
-    rows = materialize(df, "unnumbered")
-    if rows.count() <= max_task_rows:
+    rows, total = materialize_counted(df, "unnumbered")
+    if total <= max_task_rows:
         # The count above bounds this single-task window.
         w = Window.orderBy(*sort_exprs(order))
         return rows.select(F.row_number().over(w).cast("bigint").alias(name), *columns)

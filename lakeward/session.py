@@ -94,7 +94,15 @@ def materialize(df, purpose: str):
     Cuts lineage: later uses read the stored rows instead of recomputing the inputs, and
     a lost executor costs a re-read, not a recomputation.
     """
+    return materialize_counted(df, purpose)[0]
+
+
+def materialize_counted(df, purpose: str):
+    """Like :func:`materialize`, also returning the row count observed during the write."""
+    from pyspark.sql import Observation
+
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(observed.get["rows"])
