@@ -221,10 +221,14 @@ def stage_table(store: TableStore, table: str, bronze: DataFrame, ctx: RunContex
     Returns the load audit and the staged version.
     """
     start = time.monotonic()
-    rows_read, rejected = source_counts(table, bronze)
-    if table in GATED and rows_read == 0:
-        raise EmptySourceError(f"source table {table} is empty; previous silver table kept")
+    if table in rejected_rows():
+        rows_read, rejected = source_counts(table, bronze)
+        if table in GATED and rows_read == 0:
+            raise EmptySourceError(f"source table {table} is empty; previous silver table kept")
     staged = store.stage("silver", table, SILVER_BUILDERS[table](bronze, ctx))
+    if table not in rejected_rows():
+        # One output row per input row: the observed write count is the read count.
+        rows_read, rejected = staged.row_count, 0
     elapsed = int((time.monotonic() - start) * 1000)
     return LoadAudit(table, rows_read, staged.row_count, rejected, elapsed), staged
 
