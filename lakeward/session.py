@@ -43,15 +43,17 @@ class RunContext:
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "lakeward",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, ANSI, AQE with skew handling."""
+    """A session configured the way the jobs expect: UTC, ANSI, AQE with skew handling.
+
+    ``master`` is left to the launcher (spark-submit, the cluster manager) when not given.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
@@ -60,6 +62,8 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if master:
+        builder = builder.master(master)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
