@@ -36,6 +36,8 @@ _POS_MASK = (1 << 33) - 1
 
 # Largest number of rows one task may number on its own (plain window).
 MAX_TASK_ROWS = 2_000_000
+# Most hot group keys listed on the driver; beyond it all groups take the split path.
+MAX_HOT_GROUPS = 100_000
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -108,9 +110,12 @@ def split_hot_groups(
     spark = df.sparkSession
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nb_rows"))
     hot_schema = sizes.select(*group_cols).schema
-    hot = sizes.where(F.col("_nb_rows") > max_task_rows).select(*group_cols).collect()
+    hot = sizes.where(F.col("_nb_rows") > max_task_rows).select(*group_cols).take(MAX_HOT_GROUPS + 1)
     if not hot:
         return df, None
+    if len(hot) > MAX_HOT_GROUPS:
+        # Too many large groups to list: every row takes the range-split path, which is exact.
+        return df.where(F.lit(False)), df
     hot_df = F.broadcast(spark.createDataFrame(hot, hot_schema))
     cold = df.join(hot_df, _null_safe_match(df, hot_df, group_cols), "left_anti")
     hot_rows = df.join(hot_df, _null_safe_match(df, hot_df, group_cols), "left_semi")
