@@ -16,8 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.operators.joins import lookup_key
 from lakeward.operators.profiling import approx_key_health
+from lakeward.operators.sketches import heavy_hitters
 from lakeward.plans import gold as G
+from lakeward.plans import layout as L
 from lakeward.plans import profiles as P
 from lakeward.plans import reports as R
 from lakeward.plans import silver as S
@@ -179,11 +182,9 @@ def sales_date_range(
     store: TableStore | None = None,
 ) -> DataFrame:
     """Fact rows in an inclusive date range, read from the month-partitioned fact."""
-    from lakeward.plans.layout import write_fact_by_month
-
     s = star(spark, folder, ctx)
     st = _store(spark, store)
-    stored = write_fact_by_month(st, s["fact_sales"])
+    stored = L.write_fact_by_month(st, s["fact_sales"])
     return R.sales_in_range(stored, date_column, lo, hi)
 
 
@@ -254,8 +255,6 @@ def unresolved_sales(spark: SparkSession, folder: str, ctx: RunContext | None =
     s = star(spark, folder, c)
     sales = s["crm_sales_details"].withColumn("_raw_prd", F.col("sls_prd_key")).withColumn(
         "_raw_cust", F.col("sls_cust_id"))
-    from lakeward.operators.joins import lookup_key
-
     keyed = lookup_key(sales, "sls_prd_key", s["dim_products"], "product_number", "product_key")
     keyed = lookup_key(keyed, "sls_cust_id", s["dim_customers"], "customer_id", "customer_key")
     rows = keyed.select(
@@ -462,8 +461,6 @@ def suite_gold(spark, folder, ctx=None, store=None) -> DataFrame:
 
 def approx_top_values(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter product numbers and customer ids of the sales extract."""
-    from lakeward.operators.sketches import heavy_hitters
-
     sales = read_source(spark, folder, "crm_sales_details")
     return heavy_hitters(sales, ["sls_prd_key", "sls_cust_id"], support=0.01)
 
@@ -500,16 +497,12 @@ def approx_monthly_customers(spark: SparkSession, folder: str, ctx: RunContext |
 
 def silver_join_layout(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     """Customer-side silver tables stored bucketed by join key; the dimension built from them."""
-    from lakeward.plans.layout import silver_join_layout as build
-
     c = _ctx(ctx)
-    return build(spark, silver_frames(spark, folder, c), c)
+    return L.silver_join_layout(spark, silver_frames(spark, folder, c), c)
 
 
 def fact_month_layout(spark: SparkSession, folder: str, ctx: RunContext | None = None,
                       store: TableStore | None = None) -> DataFrame:
     """The fact stored partitioned by order month; one row per stored partition."""
-    from lakeward.plans.layout import month_partitions, write_fact_by_month
-
     s = star(spark, folder, ctx)
-    return month_partitions(write_fact_by_month(_store(spark, store), s["fact_sales"]))
+    return L.month_partitions(L.write_fact_by_month(_store(spark, store), s["fact_sales"]))

@@ -12,7 +12,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -103,8 +103,6 @@ def materialize(df, purpose: str):
 
 def materialize_counted(df, purpose: str):
     """Like :func:`materialize`, also returning the row count observed during the write."""
-    from pyspark.sql import Observation
-
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     observed = Observation(f"rows_{uuid.uuid4().hex[:8]}")
