@@ -25,7 +25,7 @@ from lakeward.plans import profiles as P
 from lakeward.plans import reports as R
 from lakeward.plans import silver as S
 from lakeward.plans import suites as V
-from lakeward.session import RunContext, scratch_path
+from lakeward.session import RunContext, materialize, scratch_path
 from lakeward.sources.store import TableStore
 from lakeward.sources.tables import read_source, read_sources
 
@@ -184,7 +184,9 @@ def sales_date_range(
     """Fact rows in an inclusive date range, read from the month-partitioned fact."""
     s = star(spark, folder, ctx)
     st = _store(spark, store)
-    stored = L.write_fact_by_month(st, s["fact_sales"])
+    # The fact is written once first: range partitioning samples its input, which would
+    # otherwise recompute the whole star before the partitioned write computes it again.
+    stored = L.write_fact_by_month(st, materialize(s["fact_sales"], "fact"))
     return R.sales_in_range(stored, date_column, lo, hi)
 
 
@@ -505,4 +507,5 @@ def fact_month_layout(spark: SparkSession, folder: str, ctx: RunContext | None =
                       store: TableStore | None = None) -> DataFrame:
     """The fact stored partitioned by order month; one row per stored partition."""
     s = star(spark, folder, ctx)
-    return L.month_partitions(L.write_fact_by_month(_store(spark, store), s["fact_sales"]))
+    fact = materialize(s["fact_sales"], "fact")
+    return L.month_partitions(L.write_fact_by_month(_store(spark, store), fact))
