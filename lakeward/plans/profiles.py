@@ -245,24 +245,37 @@ def duplicate_keys(bronze: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _code_values(bronze: dict[str, DataFrame], trimmed: bool) -> DataFrame:
+    """(table_name, column_name, value) for every code column, one scan per table.
+
+    Each row of a table is exploded into one (column, value) pair per code column, so a
+    table with several code columns is read once.
+    """
+    parts = []
+    for table in dict.fromkeys(t for t, _ in CODE_COLUMNS):
+        cols = [c for t, c in CODE_COLUMNS if t == table]
+        pairs = []
+        for c in cols:
+            v = F.col(c)
+            if trimmed:
+                v = F.coalesce(F.nullif(trim_spaces(c), F.lit("")), F.lit(EMPTY_LABEL))
+            pairs.append(F.struct(F.lit(c).alias("column_name"), v.alias("value")))
+        parts.append(bronze[table].select(F.lit(table).alias("table_name"), F.explode(F.array(*pairs)).alias("p"))
+                     .select("table_name", "p.column_name", "p.value"))
+    return _union(parts)
+
+
 def value_frequencies(bronze: dict[str, DataFrame]) -> DataFrame:
     """Trimmed code values per column, most frequent first, NULL and blank under one label."""
-    parts = [
-        trimmed_frequencies(bronze[t], c).select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "n")
-        for t, c in CODE_COLUMNS
-    ]
-    ranked = frequency_rank(_union(parts), ["table_name", "column_name"])
+    counts = _code_values(bronze, trimmed=True).groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    ranked = frequency_rank(counts, ["table_name", "column_name"])
     return ranked.select("table_name", "column_name", "value", "n", F.col("freq_rank").cast("int").alias("freq_rank"))
 
 
 def distinct_values(bronze: dict[str, DataFrame]) -> DataFrame:
     """The raw domain of each code column, NULL included."""
-    parts = [
-        bronze[t].select(F.col(c).alias("value")).distinct().select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value")
-        for t, c in CODE_COLUMNS
-    ]
-    return _union(parts)
+    return _code_values(bronze, trimmed=False).distinct()
 
 
 def whitespace_audit(bronze: dict[str, DataFrame]) -> DataFrame:
