@@ -68,3 +68,21 @@ def test_product_history_equals_batch_cleaning(spark, data_dir):
     history = SJ.merge_product_history(spark, f"{root}/src", f"{root}/t", f"{root}/cp", CTX,
                                        buckets=3, max_files_per_trigger=1)
     assert _rows(history) == _rows(clean_products(products, CTX))
+
+
+def test_daily_revenue_equals_batch_aggregate(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from lakeward.plans.silver import clean_sales
+
+    sales = read_source(spark, str(data_dir / "odd"), "crm_sales_details")
+    root = scratch_path(spark, "revenue")
+    _deliver(sales, f"{root}/src", 6)
+    streamed = SJ.daily_revenue(spark, f"{root}/src", f"{root}/t", f"{root}/cp", CTX, buckets=4,
+                                max_files_per_trigger=2)
+    batch = clean_sales(sales, CTX).where(F.col("sls_order_dt").isNotNull()).groupBy(
+        F.col("sls_order_dt").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("sales_amount_total"),
+        F.coalesce(F.sum("sls_quantity"), F.lit(0)).cast("bigint").alias("quantity_total"))
+    assert _rows(streamed.select(*batch.columns)) == _rows(batch)
