@@ -40,10 +40,13 @@ MAX_TASK_ROWS = 2_000_000
 MAX_HOT_GROUPS = 100_000
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+def _bucket_count(df: DataFrame, buckets: int | None, rows: int | None = None) -> int:
+    """Buckets for range-split numbering: as given, else enough for MAX_TASK_ROWS rows each."""
     if buckets is not None:
         return max(1, int(buckets))
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = -(-rows // MAX_TASK_ROWS) if rows else 1
+    return max(1, default, needed)
 
 
 def _freeze_ranges(df: DataFrame, order: list[SortKey], buckets: int) -> DataFrame:
@@ -76,7 +79,7 @@ def dense_keys(
         w = Window.orderBy(*sort_exprs(order))
         return rows.select(F.row_number().over(w).cast("bigint").alias(name), *columns)
     df = rows
-    frozen = _freeze_ranges(df, order, _bucket_count(df, buckets))
+    frozen = _freeze_ranges(df, order, _bucket_count(df, buckets, total))
     counts = sorted(
         (r[0], r[1]) for r in frozen.groupBy(_PART).count().collect()
     )
@@ -101,25 +104,29 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
 
 def split_hot_groups(
     df: DataFrame, group_cols: list[str], max_task_rows: int = MAX_TASK_ROWS,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into (groups of at most ``max_task_rows`` rows, rows of larger groups or None).
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Split rows into (groups of at most ``max_task_rows`` rows, rows of larger groups, their count).
 
     One partially aggregated count per group finds the hot groups; at most
-    N / max_task_rows of them exist, which bounds the broadcast key list.
+    N / max_task_rows of them exist, which bounds the broadcast key list. The second item is
+    None when no group is hot.
     """
     spark = df.sparkSession
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_nb_rows"))
     hot_schema = sizes.select(*group_cols).schema
-    hot = sizes.where(F.col("_nb_rows") > max_task_rows).select(*group_cols).take(MAX_HOT_GROUPS + 1)
+    hot = sizes.where(F.col("_nb_rows") > max_task_rows).take(MAX_HOT_GROUPS + 1)
     if not hot:
-        return df, None
+        return df, None, 0
     if len(hot) > MAX_HOT_GROUPS:
         # Too many large groups to list: every row takes the range-split path, which is exact.
-        return df.where(F.lit(False)), df
-    hot_df = F.broadcast(spark.createDataFrame(hot, hot_schema))
+        total = sizes.agg(F.sum("_nb_rows")).first()[0]
+        return df.where(F.lit(False)), df, int(total)
+    hot_rows = sum(int(r["_nb_rows"]) for r in hot)
+    keys = [tuple(r[c] for c in group_cols) for r in hot]
+    hot_df = F.broadcast(spark.createDataFrame(keys, hot_schema))
     cold = df.join(hot_df, _null_safe_match(df, hot_df, group_cols), "left_anti")
-    hot_rows = df.join(hot_df, _null_safe_match(df, hot_df, group_cols), "left_semi")
-    return cold, hot_rows
+    hot_part = df.join(hot_df, _null_safe_match(df, hot_df, group_cols), "left_semi")
+    return cold, hot_part, hot_rows
 
 
 def ranks_within(
@@ -139,22 +146,23 @@ def ranks_within(
     """
     if not group_cols:
         return dense_keys(df, order, name, buckets, max_task_rows).withColumn(name, F.col(name).cast("int"))
-    cold, hot = split_hot_groups(df, group_cols, max_task_rows)
+    cold, hot, hot_rows = split_hot_groups(df, group_cols, max_task_rows)
     window = Window.partitionBy(*group_cols).orderBy(*sort_exprs(order))
     numbered = cold.withColumn(name, F.row_number().over(window).cast("int"))
     if hot is None:
         return numbered
-    return numbered.unionByName(split_ranks(hot, group_cols, order, name, buckets))
+    return numbered.unionByName(split_ranks(hot, group_cols, order, name, buckets, hot_rows))
 
 
 def split_ranks(
     df: DataFrame, group_cols: list[str], order: list[SortKey], name: str, buckets: int | None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Range-split numbering within groups (for groups too large for one task)."""
     spark = df.sparkSession
     columns = df.columns
     full_order = [asc(g) for g in group_cols] + list(order)
-    frozen = _freeze_ranges(df, full_order, _bucket_count(df, buckets))
+    frozen = _freeze_ranges(df, full_order, _bucket_count(df, buckets, rows))
 
     # Position of each row among the rows of its group inside its bucket. Partitioning
     # by (bucket, group) spreads a group that spans several buckets over several tasks.

@@ -57,12 +57,12 @@ def end_dates_from_next_start(
     (group, number) is unique, so it is free of skew.
     """
     order = [SortKey(start, True, False), SortKey(tiebreak, True, False)]
-    cold, hot = split_hot_groups(df, [group], max_task_rows)
+    cold, hot, hot_rows = split_hot_groups(df, [group], max_task_rows)
     w = Window.partitionBy(group).orderBy(*sort_exprs(order))
     dated = cold.withColumn(end_name, F.date_sub(F.lead(F.col(start)).over(w), 1))
     if hot is None:
         return dated
-    numbered = split_ranks(hot, [group], order, "_version_no", buckets)
+    numbered = split_ranks(hot, [group], order, "_version_no", buckets, hot_rows)
     successors = numbered.select(
         F.col(group).alias("_next_group"),
         (F.col("_version_no") - 1).alias("_next_prev_no"),

@@ -62,3 +62,14 @@ def test_end_dates_split_path_equals_lead(spark):
     # Ties on (start, pid) have equal successors, so the multisets of (id-independent) rows agree.
     cols = ["k", "start", "pid", "end"]
     assert sorted(map(repr, got.select(*cols).collect())) == sorted(map(repr, plain.select(*cols).collect()))
+
+
+def test_many_hot_groups_all_take_the_split_path(spark, monkeypatch):
+    from lakeward.operators import numbering
+
+    monkeypatch.setattr(numbering, "MAX_HOT_GROUPS", 1)
+    df = spark.createDataFrame(_skewed_rows(1200), "k INT, a INT, s STRING, id INT")
+    order = [asc("a"), asc("id")]
+    got = ranks_within(df, ["k"], order, "rn", buckets=3, max_task_rows=3)
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*sort_exprs(order))))
+    assert sorted(got.select("id", "rn").collect()) == sorted(expected.select("id", "rn").collect())
