@@ -52,14 +52,31 @@ def lookup_key(
     dim_col: str,
     key_col: str,
     missing: int = -1,
+    null_spread: int = 1024,
 ) -> DataFrame:
     """Left-join a dimension's surrogate key onto ``fact`` by natural key.
 
     Only the two needed dimension columns are joined. Every matching dimension row
     multiplies the fact row; no match (a NULL natural key never matches) gives ``missing``.
+
+    NULL natural keys cannot match, but a sort-merge join would still hash all of them to
+    one partition. The join therefore runs on (is-NULL flag, key) where a NULL key is
+    replaced by a hash of the row modulo ``null_spread``: the flag keeps those rows from
+    matching, and the stand-in spreads them over partitions.
     """
-    right = dim.select(F.col(dim_col).alias(f"_lk_{dim_col}"), F.col(key_col).alias(f"_lk_{key_col}"))
-    joined = fact.join(right, fact[fact_col] == right[f"_lk_{dim_col}"], "left")
+    key_type = fact.schema[fact_col].dataType
+    stand_in = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(null_spread)).cast(key_type)
+    left = fact.withColumns({
+        "_lk_fact_null": F.col(fact_col).isNull(),
+        "_lk_fact_key": F.coalesce(F.col(fact_col), stand_in),
+    })
+    right = dim.where(F.col(dim_col).isNotNull()).select(
+        F.lit(False).alias("_lk_dim_null"),
+        F.col(dim_col).alias(f"_lk_{dim_col}"),
+        F.col(key_col).alias(f"_lk_{key_col}"),
+    )
+    cond = (left["_lk_fact_null"] == right["_lk_dim_null"]) & (left["_lk_fact_key"] == right[f"_lk_{dim_col}"])
+    joined = left.join(right, cond, "left")
     return joined.withColumn(
         key_col, F.coalesce(F.col(f"_lk_{key_col}"), F.lit(missing).cast("bigint"))
-    ).drop(f"_lk_{dim_col}", f"_lk_{key_col}")
+    ).drop("_lk_fact_null", "_lk_fact_key", "_lk_dim_null", f"_lk_{dim_col}", f"_lk_{key_col}")
