@@ -224,6 +224,12 @@ def top_products_per_category(spark: SparkSession, folder: str, ctx: RunContext
     return R.top_products_per_category(s["fact_sales"], s["dim_products"], k)
 
 
+def product_line_margin(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """Revenue, cost of goods and margin per product line and order month."""
+    s = star(spark, folder, ctx)
+    return R.product_line_margin(s["fact_sales"], s["dim_products"])
+
+
 def shipping_lag_by_month(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     """Shipping delay statistics per order month."""
     return R.shipping_lag_by_month(star(spark, folder, ctx)["fact_sales"])

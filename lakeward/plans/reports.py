@@ -354,3 +354,26 @@ def late_sales_audit(bronze_sales: DataFrame, late_days: int = 14) -> DataFrame:
         (F.count_if(lag > late_days) / F.count(F.lit(1))).cast("double").alias("late_share"),
         F.max(lag).cast("int").alias("max_lag_days"),
     )
+
+
+def product_line_margin(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """Per product line and order month: revenue, cost of goods (quantity x current unit cost) and margin.
+
+    Lines whose product did not resolve (key -1) form the product line NULL; their cost is
+    unknown, so only their revenue is counted. Lines without an order date are left out.
+    """
+    prod = dim_prod.select(F.col("product_key").alias("_pk"), "product_line", "cost")
+    rows = fact.where(F.col("order_date").isNotNull()).join(
+        prod, fact["product_key"] == prod["_pk"], "left"
+    ).select(
+        "product_line",
+        month_start("order_date").alias("order_month"),
+        "sales_amount",
+        (F.col("quantity").cast("bigint") * F.col("cost").cast("bigint")).alias("_cost"),
+    )
+    out = rows.groupBy("product_line", "order_month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        _sum0("sales_amount").alias("sales_amount_total"),
+        F.coalesce(F.sum("_cost"), F.lit(0)).cast("bigint").alias("cost_total"),
+    )
+    return out.withColumn("margin", (F.col("sales_amount_total") - F.col("cost_total")).cast("bigint"))
