@@ -45,6 +45,34 @@ def count_not_in(child: DataFrame, child_key: Column | str, parent: DataFrame, p
     return not_in(child, child_key, parent, parent_col).agg(F.count(F.lit(1)).alias("failing_rows"))
 
 
+def left_join_spread(
+    left: DataFrame,
+    left_col: str,
+    right: DataFrame,
+    right_col: str,
+    never_match: list | None = None,
+    spread: int = 1024,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` ON left_col = right_col, with unmatched keys spread out.
+
+    Rows whose key is NULL (or one of ``never_match``, such as an unknown-member key) find
+    no partner, yet a sort-merge join would hash all of them into one partition. The join
+    runs on (dead flag, key) instead: such rows carry the flag and a stand-in key made from
+    a hash of the row, so they spread over ``spread`` values and still never match.
+    ``right`` columns keep their names; ``right_col`` must not clash with ``left`` columns.
+    """
+    key = F.col(left_col)
+    dead = key.isNull()
+    if never_match:
+        dead = dead | key.isin(never_match)
+    stand_in = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))
+    stand_in = stand_in.cast(left.schema[left_col].dataType)
+    tagged = left.withColumns({"_sj_dead": dead, "_sj_key": F.when(dead, stand_in).otherwise(key)})
+    live = right.where(F.col(right_col).isNotNull()).withColumn("_sj_live", F.lit(False))
+    cond = (tagged["_sj_dead"] == live["_sj_live"]) & (tagged["_sj_key"] == live[right_col])
+    return tagged.join(live, cond, "left").drop("_sj_dead", "_sj_key", "_sj_live")
+
+
 def lookup_key(
     fact: DataFrame,
     fact_col: str,
@@ -52,31 +80,15 @@ def lookup_key(
     dim_col: str,
     key_col: str,
     missing: int = -1,
-    null_spread: int = 1024,
 ) -> DataFrame:
     """Left-join a dimension's surrogate key onto ``fact`` by natural key.
 
     Only the two needed dimension columns are joined. Every matching dimension row
     multiplies the fact row; no match (a NULL natural key never matches) gives ``missing``.
-
-    NULL natural keys cannot match, but a sort-merge join would still hash all of them to
-    one partition. The join therefore runs on (is-NULL flag, key) where a NULL key is
-    replaced by a hash of the row modulo ``null_spread``: the flag keeps those rows from
-    matching, and the stand-in spreads them over partitions.
+    NULL natural keys are spread over partitions instead of meeting in one.
     """
-    key_type = fact.schema[fact_col].dataType
-    stand_in = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(null_spread)).cast(key_type)
-    left = fact.withColumns({
-        "_lk_fact_null": F.col(fact_col).isNull(),
-        "_lk_fact_key": F.coalesce(F.col(fact_col), stand_in),
-    })
-    right = dim.where(F.col(dim_col).isNotNull()).select(
-        F.lit(False).alias("_lk_dim_null"),
-        F.col(dim_col).alias(f"_lk_{dim_col}"),
-        F.col(key_col).alias(f"_lk_{key_col}"),
-    )
-    cond = (left["_lk_fact_null"] == right["_lk_dim_null"]) & (left["_lk_fact_key"] == right[f"_lk_{dim_col}"])
-    joined = left.join(right, cond, "left")
+    right = dim.select(F.col(dim_col).alias(f"_lk_{dim_col}"), F.col(key_col).alias(f"_lk_{key_col}"))
+    joined = left_join_spread(fact, fact_col, right, f"_lk_{dim_col}")
     return joined.withColumn(
         key_col, F.coalesce(F.col(f"_lk_{key_col}"), F.lit(missing).cast("bigint"))
-    ).drop("_lk_fact_null", "_lk_fact_key", "_lk_dim_null", f"_lk_{dim_col}", f"_lk_{key_col}")
+    ).drop(f"_lk_{dim_col}", f"_lk_{key_col}")

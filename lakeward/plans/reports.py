@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.cleanse import month_start, valid_int_date
+from lakeward.operators.joins import left_join_spread
 from lakeward.plans.gold import VALID_GENDERS
 
 FACT_BUSINESS_COLUMNS = [
@@ -30,9 +31,9 @@ def star_join(fact: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Data
     cust = dim_cust.select(
         F.col("customer_key").alias("_ck"), "customer_id", "country", "gender", "marital_status",
     )
-    joined = fact.join(prod, fact["product_key"] == prod["_pk"], "left").join(
-        cust, fact["customer_key"] == cust["_ck"], "left"
-    )
+    # Key -1 (unknown member) never matches: those rows are spread, not piled on one task.
+    joined = left_join_spread(fact, "product_key", prod, "_pk", never_match=[-1])
+    joined = left_join_spread(joined, "customer_key", cust, "_ck", never_match=[-1])
     return joined.select(
         "order_number", "order_date", "sales_amount", "quantity", "price", "product_key",
         "product_number", "product_name", "category", "subcategory", "product_line",
@@ -306,8 +307,9 @@ def enrichment_coverage(customers: DataFrame, source: DataFrame, source_name: st
         F.count_if(F.col("_n") >= 2).alias("multi_matched_customers"),
     )
     keys = customers.where(F.col("cst_key").isNotNull()).select(F.col("cst_key").alias("_k")).distinct()
-    orphans = source.join(keys, source["cid"] == keys["_k"], "left_anti").agg(
-        F.count(F.lit(1)).alias("orphan_rows")
+    # NULL cids are orphans too; the spread join keeps them from meeting in one task.
+    orphans = left_join_spread(source.select("cid"), "cid", keys, "_k").agg(
+        F.count_if(F.col("_k").isNull()).alias("orphan_rows")
     )
     # Two one-row results side by side: stack them and take each column's only value.
     summary = matched.unionByName(orphans, allowMissingColumns=True).agg(
