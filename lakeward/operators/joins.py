@@ -52,8 +52,9 @@ def left_join_spread(
     right_col: str,
     never_match: list | None = None,
     spread: int = 1024,
+    also: Column | None = None,
 ) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON left_col = right_col, with unmatched keys spread out.
+    """``left`` LEFT JOIN ``right`` ON left_col = right_col [AND also], with unmatched keys spread out.
 
     Rows whose key is NULL (or one of ``never_match``, such as an unknown-member key) find
     no partner, yet a sort-merge join would hash all of them into one partition. The join
@@ -70,6 +71,8 @@ def left_join_spread(
     tagged = left.withColumns({"_sj_dead": dead, "_sj_key": F.when(dead, stand_in).otherwise(key)})
     live = right.where(F.col(right_col).isNotNull()).withColumn("_sj_live", F.lit(False))
     cond = (tagged["_sj_dead"] == live["_sj_live"]) & (tagged["_sj_key"] == live[right_col])
+    if also is not None:
+        cond = cond & also
     return tagged.join(live, cond, "left").drop("_sj_dead", "_sj_key", "_sj_live")
 
 

@@ -214,14 +214,9 @@ def sales_point_in_time(silver_sales: DataFrame, silver_products: DataFrame) ->
         F.col("prd_key").alias("_v_key"), "prd_id", "prd_nm", "prd_cost", "prd_start_dt", "prd_end_dt",
     )
     d = F.col("sls_order_dt")
-    cond = (
-        (F.col("sls_prd_key") == F.col("_v_key"))
-        & (F.col("prd_start_dt") <= d)
-        & (F.col("prd_end_dt").isNull() | (d <= F.col("prd_end_dt")))
-    )
-    joined = silver_sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales").join(
-        versions, cond, "left"
-    )
+    valid = (F.col("prd_start_dt") <= d) & (F.col("prd_end_dt").isNull() | (d <= F.col("prd_end_dt")))
+    lines = silver_sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales")
+    joined = left_join_spread(lines, "sls_prd_key", versions, "_v_key", also=valid)
     return joined.select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "prd_id", "prd_nm", "prd_cost", "prd_start_dt",
     )
