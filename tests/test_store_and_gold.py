@@ -68,3 +68,15 @@ def test_grain_violation_refuses_publication(spark):
         G.gold_layer(store, silver, CTX)
     published = store.read_set("gold", G.GOLD_TABLES)
     assert published["fact_sales"].count() == 2
+
+
+def test_gold_refresh_rerun_publishes_the_same_rows(spark, data_dir):
+    from lakeward import jobs
+
+    store = TableStore(spark, scratch_path(spark, "rerun"))
+    folder = str(data_dir / "sf0.001")
+    first = sorted(map(repr, jobs.gold_layer(spark, folder, store=store).collect()))
+    second = sorted(map(repr, jobs.gold_layer(spark, folder, store=store).collect()))
+    assert first == second
+    published = store.read_set("gold", G.GOLD_TABLES)
+    assert sorted(map(repr, published["fact_sales"].collect())) == first
