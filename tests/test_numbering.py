@@ -73,3 +73,21 @@ def test_many_hot_groups_all_take_the_split_path(spark, monkeypatch):
     got = ranks_within(df, ["k"], order, "rn", buckets=3, max_task_rows=3)
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*sort_exprs(order))))
     assert sorted(got.select("id", "rn").collect()) == sorted(expected.select("id", "rn").collect())
+
+
+def test_star_does_not_depend_on_partitioning(spark, data_dir):
+    from lakeward import jobs
+
+    folder = str(data_dir / "odd")
+
+    def snapshot():
+        s = jobs.star(spark, folder)
+        return {name: sorted(map(repr, s[name].collect())) for name in ("dim_customers", "dim_products", "fact_sales")}
+
+    baseline = snapshot()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert snapshot() == baseline
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
