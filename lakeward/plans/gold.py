@@ -139,7 +139,7 @@ def grain_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_gold(silver: dict[str, DataFrame], ctx: RunContext, buckets: int | None = None) -> dict[str, DataFrame]:
-    """The three gold DataFrames from the six silver ones (dimensions written by the caller first)."""
+    """Both dimensions from the silver tables; the fact is built from them by :func:`fact_sales`."""
     dc = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], ctx, buckets)
     dp = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], ctx, buckets)
     return {"dim_customers": dc, "dim_products": dp}

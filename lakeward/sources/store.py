@@ -36,7 +36,6 @@ class Staged:
     table: str
     path: str
     row_count: int | None = None
-    fmt: str = "parquet"
 
 
 class TableStore:
