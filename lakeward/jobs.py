@@ -230,6 +230,11 @@ def product_line_margin(spark: SparkSession, folder: str, ctx: RunContext | None
     return R.product_line_margin(s["fact_sales"], s["dim_products"])
 
 
+def customer_cohorts(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """Customers by month of first order, with how many order again in each later month."""
+    return R.customer_cohorts(star(spark, folder, ctx)["fact_sales"])
+
+
 def shipping_lag_by_month(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     """Shipping delay statistics per order month."""
     return R.shipping_lag_by_month(star(spark, folder, ctx)["fact_sales"])

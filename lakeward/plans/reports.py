@@ -374,3 +374,25 @@ def product_line_margin(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_cost"), F.lit(0)).cast("bigint").alias("cost_total"),
     )
     return out.withColumn("margin", (F.col("sales_amount_total") - F.col("cost_total")).cast("bigint"))
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, and how many buy again in each later month.
+
+    Per resolved customer, the distinct months with an order are found by a partially
+    aggregated group-by; the first of them is the cohort. Each (cohort, month) pair then
+    counts its customers; months_since_first is the whole number of months in between.
+    """
+    active = (
+        fact.where((F.col("customer_key") != -1) & F.col("order_date").isNotNull())
+        .select("customer_key", month_start("order_date").alias("order_month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_key").agg(F.min("order_month").alias("cohort_month"))
+    pairs = active.join(first, "customer_key")
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    counts = pairs.groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("customers"))
+    since = (F.year("order_month") - F.year("cohort_month")) * 12 + F.month("order_month") - F.month("cohort_month")
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "order_month", since.cast("int").alias("months_since_first"), "customers", "cohort_size",
+    )
