@@ -317,6 +317,11 @@ def customers_without_sales(spark: SparkSession, folder: str, ctx: RunContext |
     return R.customers_without_sales(cust, read_source(spark, folder, "crm_sales_details"))
 
 
+def repeat_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekly load, sales lines delivered again after an earlier load carried them."""
+    return R.repeat_deliveries(read_source(spark, folder, "crm_sales_details"))
+
+
 def late_sales_audit(spark: SparkSession, folder: str, late_days: int = 14) -> DataFrame:
     """Per weekly load, lines arriving more than ``late_days`` after their order date."""
     return R.late_sales_audit(read_source(spark, folder, "crm_sales_details"), late_days)

@@ -396,3 +396,26 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     return counts.join(sizes, "cohort_month").select(
         "cohort_month", "order_month", since.cast("int").alias("months_since_first"), "customers", "cohort_size",
     )
+
+
+def repeat_deliveries(bronze_sales: DataFrame) -> DataFrame:
+    """Per weekly load: lines whose (order number, product number) already arrived in an earlier load.
+
+    The first load of each key comes from a partially aggregated group-by; every line is
+    then compared with it through a join that spreads lines with a NULL key part (they
+    never count as repeats). Lines of the same key within one load are not repeats.
+    """
+    keyed = bronze_sales.select(
+        "_bronze_loaded_at",
+        F.when(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull(),
+               F.concat_ws("\u0000", "sls_ord_num", "sls_prd_key")).alias("_line_key"),
+    )
+    first = keyed.where(F.col("_line_key").isNotNull()).groupBy(F.col("_line_key").alias("_first_key")).agg(
+        F.min("_bronze_loaded_at").alias("_first_load"))
+    joined = left_join_spread(keyed, "_line_key", first, "_first_key")
+    repeat = F.coalesce(F.col("_bronze_loaded_at") > F.col("_first_load"), F.lit(False))
+    return joined.groupBy(F.col("_bronze_loaded_at").alias("load_ts")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(repeat).alias("repeated_lines"),
+        F.count_if(F.col("_line_key").isNull()).alias("unkeyed_lines"),
+    )
