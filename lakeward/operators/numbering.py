@@ -16,9 +16,10 @@ outgrows one executor. These operators number rows exactly without either:
 The result is equal to ``row_number()`` over the requested order, with exact ties
 broken arbitrarily (identical sort keys).
 
-Both operators first measure sizes with one partially aggregated count. Groups (or a
-whole table) of at most ``max_task_rows`` rows are numbered by a plain window, whose
-largest task is then bounded by that check; only larger ones take the range-split path.
+Global numbering always takes the range-split path. Numbering within groups first counts
+each group once (partial aggregation): groups of at most ``max_task_rows`` rows use a
+plain partitioned window, whose largest task that count bounds; larger groups take the
+range-split path.
 """
 
 from __future__ import annotations
@@ -65,21 +66,17 @@ def _freeze_ranges(df: DataFrame, order: list[SortKey], buckets: int) -> DataFra
 
 def dense_keys(
     df: DataFrame, order: list[SortKey], name: str, buckets: int | None = None,
-    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Add ``name`` (BIGINT) numbering all rows 1..N in ``order``.
 
-    Up to ``max_task_rows`` rows are numbered by one window; more take the range-split path.
+    No window is used: rows are written once (which also counts them), range-partitioned
+    into enough buckets for at most MAX_TASK_ROWS rows each, positioned inside their
+    sorted bucket, and shifted by the row count of all earlier buckets.
     """
     spark = df.sparkSession
     columns = df.columns
     rows, total = materialize_counted(df, "unnumbered")
-    if total <= max_task_rows:
-        # The count above bounds this single-task window.
-        w = Window.orderBy(*sort_exprs(order))
-        return rows.select(F.row_number().over(w).cast("bigint").alias(name), *columns)
-    df = rows
-    frozen = _freeze_ranges(df, order, _bucket_count(df, buckets, total))
+    frozen = _freeze_ranges(rows, order, _bucket_count(rows, buckets, total))
     counts = sorted(
         (r[0], r[1]) for r in frozen.groupBy(_PART).count().collect()
     )
@@ -145,7 +142,7 @@ def ranks_within(
     window, whose tasks the group count bounds.
     """
     if not group_cols:
-        return dense_keys(df, order, name, buckets, max_task_rows).withColumn(name, F.col(name).cast("int"))
+        return dense_keys(df, order, name, buckets).withColumn(name, F.col(name).cast("int"))
     cold, hot, hot_rows = split_hot_groups(df, group_cols, max_task_rows)
     window = Window.partitionBy(*group_cols).orderBy(*sort_exprs(order))
     numbered = cold.withColumn(name, F.row_number().over(window).cast("int"))

@@ -27,14 +27,17 @@ def _skewed_rows(n: int = 3000):
     return rows
 
 
-def test_dense_keys_split_path_equals_global_row_number(spark):
+def test_dense_keys_equal_global_row_number(spark):
     df = spark.createDataFrame(_skewed_rows(), "k INT, a INT, s STRING, id INT")
     order = [asc("a"), desc("s", nulls_first=True), asc("id")]
-    got = dense_keys(df, order, "key", buckets=5, max_task_rows=0)
+    got = dense_keys(df, order, "key", buckets=5)
     expected = df.withColumn("key", F.row_number().over(Window.orderBy(*sort_exprs(order))))
     assert sorted(got.select("id", "key").collect()) == sorted(expected.select("id", "key").collect())
     keys = [r[0] for r in got.select("key").collect()]
     assert sorted(keys) == list(range(1, len(keys) + 1))
+    # Default bucket count (the session's shuffle partitions) gives the same keys.
+    again = dense_keys(df, order, "key")
+    assert sorted(again.select("id", "key").collect()) == sorted(expected.select("id", "key").collect())
 
 
 def test_ranks_within_split_path_equals_window(spark):
