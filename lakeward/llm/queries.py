@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.decontaminate import decontaminate
 from lakeward.llm.language import declared_language, identify, page_text
+from lakeward.llm.language_model import score_texts
+from lakeward.llm.mixing import mix, topic
 from lakeward.llm.quality import score_quality
+from lakeward.llm.quality_rules import learn_rules, text_statistics, verdict
 from lakeward.llm.toxicity import score_toxicity
 from lakeward.llm.url_rules import judge_urls, url_host
+from lakeward.session import materialize
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,3 +58,32 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
     scored = score_toxicity(documents, labels.where(_fold(3) != 1), keep=["doc_id"])
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted", "nearest_ids")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep or drop each document by fixed limits and by rules learned from the quality labels."""
+    documents, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    statistics = materialize(text_statistics(documents, keep=["doc_id"]), "text-statistics")
+    known = labels.select("doc_id", F.col("quality").alias("label"))
+    rules = learn_rules(statistics.join(known, "doc_id"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return statistics.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept"),
+    )
+
+
+def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weights that level the corpus over sources, languages and topics."""
+    groupings = {"source": F.col("source"), "language": F.col("lang"), "topic": topic(F.col("text"))}
+    level = {"source": 0.7, "language": 0.9}
+    return mix(_read(spark, folder, "documents"), groupings, temper=level, keep=["doc_id", "source", "lang"])
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by a language model; fold 2 of 7 is held out of training."""
+    documents = _read(spark, folder, "documents")
+    scored = score_texts(documents, documents.where(_fold(7) != 2), keep=["doc_id"])
+    return scored.select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
