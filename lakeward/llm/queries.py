@@ -9,6 +9,7 @@ from lakeward.llm.decontaminate import decontaminate
 from lakeward.llm.language import declared_language, identify, page_text
 from lakeward.llm.language_model import score_texts
 from lakeward.llm.mixing import mix, topic
+from lakeward.llm.near_duplicates import near_duplicates
 from lakeward.llm.quality import score_quality
 from lakeward.llm.quality_rules import learn_rules, text_statistics, verdict
 from lakeward.llm.toxicity import score_toxicity
@@ -87,3 +88,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are copies or near copies of each other."""
+    return near_duplicates(_read(spark, folder, "documents"))
