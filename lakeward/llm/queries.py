@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeward.llm.decontaminate import decontaminate
 from lakeward.llm.language import declared_language, identify, page_text
 from lakeward.llm.language_model import score_texts
+from lakeward.llm.line_dedup import remove_repeated_lines
 from lakeward.llm.mixing import mix, topic
 from lakeward.llm.near_duplicates import near_duplicates
 from lakeward.llm.quality import score_quality
@@ -93,3 +94,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are copies or near copies of each other."""
     return near_duplicates(_read(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document, or line, already has."""
+    return remove_repeated_lines(_read(spark, folder, "documents"), keep=["doc_id", "text"])
