@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 import uuid
 from dataclasses import dataclass, field
 
@@ -73,13 +74,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the directory set on the SparkContext).
-    Jobs that cut lineage write under it; it must be visible to every executor.
+    Jobs that cut lineage write under it; it must be visible to every executor. Where neither
+    is set, a session that runs on this machine alone gets a temporary folder; a cluster fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             root = os.path.dirname(current.rstrip("/"))
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
