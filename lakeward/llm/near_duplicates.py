@@ -26,8 +26,9 @@ SIMILAR = 75
 #: At the least similarity a block of 5 samples agrees with chance 0.237; all 64 differ with chance 3e-8.
 BLOCKS, PER_BLOCK = 64, 5
 PARITY_WORDS = 16  # 1,024 bits
-#: Blocks that more sets share are joined on a second block as well.
-CROWDED = 100
+#: Blocks with more sets outside their largest component are joined on a second block as well.
+CROWDED = 1000
+LEADER_ROUNDS = 2
 
 _random = np.random.default_rng(11)
 _WORD_PLACES = _random.integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -119,6 +120,28 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
+def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks whose members are in several components, and how many are outside the largest."""
+    labelled = shared.select("block", "node").join(found, "node", "left").select("block", "node", F.coalesce("label", "node").alias("label"))
+    parts = labelled.groupBy("block", "label").agg(F.count("*").alias("n"))
+    several = parts.groupBy("block").agg((F.sum("n") - F.max("n")).alias("outside"), F.sum("n").alias("members")).where("outside > 0")
+    return labelled.join(several, "block")
+
+
+def _leaders(shared: DataFrame) -> DataFrame:
+    """For each node the leader that it shares most blocks with.
+
+    A block's leader is the node with the most company in all its blocks: of a text and its
+    many variants that is the text itself.
+    """
+    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
+    ranked = shared.join(company, "node")
+    leaders = ranked.groupBy("block").agg(F.max(F.struct("company", "node", "label")).alias("leader"))
+    votes = ranked.join(leaders, "block").where(F.col("label") != F.col("leader.label"))
+    votes = votes.groupBy("node", F.col("leader.node").alias("a")).agg(F.count("*").alias("n"))
+    return votes.groupBy(F.col("node").alias("b")).agg(F.max(F.struct("n", "a")).alias("best")).select("best.a", "b")
+
+
 def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: key, n_shingles and component_id.
 
@@ -136,8 +159,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     )
     nodes = materialize(nodes, "nodes")
     blocks = nodes.select("node", F.posexplode("blocks").alias("place", "block")).select("node", F.xxhash64("place", "block").alias("block"))
-    shared = blocks.groupBy("block").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
-    shared = materialize(blocks.join(shared, "block"), "shared-blocks")
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("members")).where("members > 1")
+    shared = materialize(blocks.join(sizes, "block"), "shared-blocks")
 
     # Shingle sets of all nodes that share a block with another.
     wanted = shared.select("node").distinct().join(nodes.select("node", "id"), "node").select("id").distinct()
@@ -148,30 +171,29 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     size = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     may = _may_link(F.col("n_a"), F.col("n_b"), "sketch_a", "sketch_b")
 
-    # First each node meets one leader, which joins up most of every group without its pairs.
-    first = shared.where("leader != node").groupBy(F.col("node").alias("b")).agg(F.min("leader").alias("a"))
-    first = first.join(size("a"), "a").join(size("b"), "b").where(may).select("a", "b")
-    links = materialize(_confirm(first, sets), "links")
-    found = components(links)
-
-    # Blocks whose members are still apart: only pairs across components are left to compare.
-    grouped = shared.join(found, "node", "left").select("block", "node", "members", F.coalesce("label", "node").alias("label"))
-    apart = grouped.groupBy("block").agg((F.min("label") != F.max("label")).alias("open")).where("open").select("block")
-    open_blocks = materialize(grouped.join(apart, "block"), "open-blocks")
-    second = nodes.select("node", F.explode("blocks").alias("other"))
-    crowded = (
-        open_blocks.where(F.col("members") > CROWDED).join(second, "node")
-        .select(F.xxhash64("block", "other").alias("block"), "node", "label")
-    )
-    members = open_blocks.where(F.col("members") <= CROWDED).select("block", "node", "label").unionAll(crowded)
+    # First nodes meet leaders, which joins up most of every group without its pairs.
+    links = found = None
+    apart = shared.withColumn("label", F.col("node"))
+    for _ in range(LEADER_ROUNDS):
+        pairs = _leaders(apart).join(size("a"), "a").join(size("b"), "b").where(may).select("a", "b")
+        more = materialize(_confirm(pairs, sets), "links")
+        links = more if links is None else links.unionAll(more)
+        found = components(links)
+        apart = materialize(_apart(shared, found), "open-blocks")
+
+    # Only pairs across components of the same block are left. Where many nodes are outside a
+    # block's largest component, a pair must share a second block too; similar sets share 15.
+    crowded = apart.where(F.col("outside") > CROWDED).select("block", "node", "label")
+    second = apart.select("node", F.col("block").alias("other"))
+    crowded = crowded.join(second, "node").where("block < other").select(F.xxhash64("block", "other").alias("block"), "node", "label")
+    members = apart.where(F.col("outside") <= CROWDED).select("block", "node", "label").unionAll(crowded)
     members = members.join(nodes.select("node", "n", "sketch"), "node")
     side = lambda x: members.select("block", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "label", "n", "sketch")])
     across = (
         side("a").join(side("b"), "block").where((F.col("node_a") < F.col("node_b")) & (F.col("label_a") != F.col("label_b")) & may)
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     )
-    more = materialize(_confirm(across, sets), "links")
-    found = components(links.unionAll(more))
+    found = components(links.unionAll(materialize(_confirm(across, sets), "links")))
 
     ids = nodes.select("node", "id").join(found, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
     smallest = ids.groupBy("label").agg(F.min("id").alias("component_id"))
