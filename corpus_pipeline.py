@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeward.llm.decontaminate import decontaminate
 from lakeward.llm.language import identify
 from lakeward.llm.line_dedup import remove_repeated_lines
-from lakeward.llm.mixing import mix, topic
+from lakeward.llm.mixing import mix
 from lakeward.llm.near_duplicates import near_duplicates
 from lakeward.session import materialize
 
@@ -49,7 +49,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have their target shares."""
-    groupings = {"source": F.col("source"), "language": F.col("lang"), "topic": topic(F.col("text"))}
+    groupings = {"source": F.col("source"), "language": F.col("lang"), "topic": F.col("topic")}
     return mix(docs, groupings, temper={"source": 0.7, "language": 0.9}).where("mix_sampled").select(*docs.columns)
 
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.text_arrays import quoted, spare_name
+from lakeward.llm.text_arrays import NOT_SPACE, quoted, spare_name, split_words, with_text_columns
 from lakeward.session import materialize
 
 #: Groups under this share of the tokens are pooled as OTHER, so a grouping has at most 100 more.
@@ -21,20 +23,14 @@ OTHER, MISSING = "(other)", "(none)"
 ROUNDS = 200
 
 
-def token_count(text: Column) -> Column:
-    """Words in a text, counted without keeping them; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
-
-
-def topic(text: Column) -> Column:
-    """What kind of writing a text is, by its layout: table, list, prose or note."""
-    length = F.length(text)
-    rows = length - F.length(F.translate(text, "\n", "")) + 1
-    bars = length - F.length(F.regexp_replace(text, r"\|", ""))
-    return (
-        F.when(text.isNull(), None).when(length < 200, "note").when(bars * 40 > length, "table")
-        .when(length < 60 * rows, "list").otherwise("prose")
-    )
+def measure(texts: pa.Array) -> list[pa.Array]:
+    """Words in each text, and its topic: what kind of writing it is, by its layout."""
+    words = split_words(texts, NOT_SPACE)
+    size = np.diff(words.text_starts)  # bytes, and one for the end
+    marks = lambda byte: np.diff(np.searchsorted(np.flatnonzero(words.data == byte), words.text_starts))
+    lines, bars = marks(10), marks(ord("|"))
+    kinds = np.select([size < 200, bars * 40 > size, size < 60 * lines], ["note", "table", "list"], "prose")
+    return [pa.array(words.counts, pa.int64()), pa.array(kinds, pa.string(), mask=pc.is_null(texts).to_numpy(zero_copy_only=False))]
 
 
 def rake(tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
@@ -61,25 +57,26 @@ def mix(
     targets: dict[str, dict[str, float]] | None = None,
     temper: dict[str, float] | None = None, keep: list[str] | None = None, seed: int = 1,
 ) -> DataFrame:
-    """Add n_tokens, mix_weight, mix_probability and mix_sampled to every document.
+    """Add n_tokens, topic, mix_weight, mix_probability and mix_sampled to every document.
 
-    ``groupings`` names the marginals and how a document's group is found; null is a group of
-    its own. ``targets`` may give shares by group for some of them; a grouping without targets
+    ``groupings`` names the marginals and how a document's group is found, from any column but
+    the text, and from n_tokens and topic (note, table, list or prose); null is a group of its own. ``targets`` may give shares by group for some of them; a grouping without targets
     gets its observed shares to the power ``temper`` names for it: 1 (the default) keeps them, 0
     makes all groups equal. Groups that ``targets`` doesn't name share
     what is left, as one. ``mix_weight`` is target tokens per token. Probabilities are weights
     over the largest weight, so none is above 1 and expected shares meet the targets. Sampling
-    depends on id, text and ``seed`` alone; repeated rows are kept or left together. A document
+    depends on id and ``seed`` alone; rows with the same id draw the same number. A document
     without words has no tokens and takes the probability of its cell, 0 in a cell without any.
     """
     names = list(groupings)
-    results = ("n_tokens", "mix_weight", "mix_probability", "mix_sampled")
+    results = ("n_tokens", "topic", "mix_weight", "mix_probability", "mix_sampled")
     out = [c for c in (documents.columns if keep is None else keep) if c.lower() not in results]
     inner = {n: spare_name([*documents.columns, *results], f"group_{i}") for i, n in enumerate(names)}
-    tokens = token_count(F.col(quoted(text)))
-    marked = documents.withColumns({inner[n]: F.coalesce(groupings[n].cast("string"), F.lit(MISSING)) for n in names})
+    groups_of = {inner[n]: F.coalesce(groupings[n].cast("string"), F.lit(MISSING)) for n in names}
+    light = [c for c in documents.columns if c != text]
+    marked = lambda columns: with_text_columns(documents, text, measure, "n_tokens long, topic string", columns).withColumns(groups_of)
     cells = materialize(
-        marked.groupBy(*[F.col(inner[n]).alias(f"g{i}") for i, n in enumerate(names)]).agg(F.sum(tokens).alias("tokens")), "mix-cells"
+        marked(light).groupBy(*[F.col(inner[n]).alias(f"g{i}") for i, n in enumerate(names)]).agg(F.sum("n_tokens").alias("tokens")), "mix-cells"
     )
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     groups, wanted = [], []
@@ -110,8 +107,8 @@ def mix(
     match = [mine[i] == F.col(spare[f"cell_{i}"]) for i in range(len(names))]
     weight = F.coalesce(F.col(spare["cell_weight"]), F.lit(0.0))
     chance = weight / float(max(weights.max(initial=0), 1e-300))
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(quoted(key)), F.col(quoted(text)), F.lit(seed)), 11) / float(2**53)
-    return marked.join(fitted, match, "left").select(
-        *[F.col(quoted(c)) for c in out], tokens.alias("n_tokens"), weight.alias("mix_weight"),
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(quoted(key)), F.lit(seed)), 11) / float(2**53)
+    return marked(documents.columns if text in out else light).join(fitted, match, "left").select(
+        *[F.col(quoted(c)) for c in out], "n_tokens", "topic", weight.alias("mix_weight"),
         chance.alias("mix_probability"), (draw < chance).alias("mix_sampled"),
     )

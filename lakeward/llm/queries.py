@@ -9,7 +9,7 @@ from lakeward.llm.decontaminate import decontaminate
 from lakeward.llm.language import declared_language, identify, page_text
 from lakeward.llm.language_model import score_texts
 from lakeward.llm.line_dedup import remove_repeated_lines
-from lakeward.llm.mixing import mix, topic
+from lakeward.llm.mixing import mix
 from lakeward.llm.near_duplicates import near_duplicates
 from lakeward.llm.quality import score_quality
 from lakeward.llm.quality_rules import learn_rules, text_statistics, verdict
@@ -77,7 +77,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling weights that level the corpus over sources, languages and topics."""
-    groupings = {"source": F.col("source"), "language": F.col("lang"), "topic": topic(F.col("text"))}
+    groupings = {"source": F.col("source"), "language": F.col("lang"), "topic": F.col("topic")}
     level = {"source": 0.7, "language": 0.9}
     return mix(_read(spark, folder, "documents"), groupings, temper=level, keep=["doc_id", "source", "lang"])
 

@@ -7,7 +7,7 @@ from lakeward.llm.decontaminate import decontaminate
 from lakeward.llm.language import identify
 from lakeward.llm.language_model import score_texts
 from lakeward.llm.line_dedup import remove_repeated_lines
-from lakeward.llm.mixing import mix, topic
+from lakeward.llm.mixing import mix
 from lakeward.llm.near_duplicates import near_duplicates
 from lakeward.llm.quality import score_quality
 from lakeward.llm.quality_rules import learn_rules, text_statistics, verdict
@@ -46,7 +46,7 @@ OPERATORS = {
     "language": lambda s, d: identify(d, declared=F.col("lang"), host=F.col("source")),
     "rules": _rules,
     "lines": lambda s, d: remove_repeated_lines(d),
-    "mix": lambda s, d: mix(d, {"source": F.col("source"), "topic": topic(F.col("text"))}),
+    "mix": lambda s, d: mix(d, {"source": F.col("source"), "topic": F.col("topic")}),
     "model": lambda s, d: score_texts(d, d.where("doc_id != 4")),
     "groups": lambda s, d: near_duplicates(d),
     "urls": lambda s, d: judge_urls(d, s.createDataFrame([("b/", "block"), ("b/", "allow"), ("x", "block")], "rule string, verdict string"), key="doc_id", url="text"),
