@@ -24,13 +24,13 @@ MONTH = "order_month"
 def write_fact_by_month(store: TableStore, fact: DataFrame, buckets: int | None = None) -> DataFrame:
     """Publish the fact partitioned by order month and return it read back with ``order_month``.
 
-    Rows are range-partitioned on (order_month, order_date) before the write: each task
-    writes a contiguous, sorted slice, a large month is split over several tasks instead
-    of one, and NULL order dates land in a partition of their own.
+    Rows are range-partitioned on (order_month, order_date, row hash) before the write: each
+    task writes a contiguous, sorted slice, and a large month, a busy day and the rows without
+    an order date are all split over several tasks.
     """
     n = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = fact.withColumn(MONTH, month_start("order_date")).repartitionByRange(
-        n, F.col(MONTH).asc_nulls_last(), F.col("order_date").asc_nulls_last()
+        n, F.col(MONTH).asc_nulls_last(), F.col("order_date").asc_nulls_last(), F.xxhash64(*fact.columns)
     ).sortWithinPartitions(F.col(MONTH).asc_nulls_last(), F.col("order_date").asc_nulls_last())
     store.write("gold", "fact_sales_by_month", laid_out, partition_by=[MONTH])
     return store.read("gold", "fact_sales_by_month")
@@ -44,16 +44,18 @@ def month_partitions(stored: DataFrame) -> DataFrame:
     )
 
 
-def write_bucketed(spark: SparkSession, df: DataFrame, table: str, key: str, buckets: int, root: str) -> DataFrame:
-    """Store ``df`` as a table bucketed and sorted by ``key``; return the table read back.
+def write_bucketed(spark: SparkSession, df: DataFrame, table: str, key: str, buckets: int, root: str, then: tuple[str, ...] = ()) -> DataFrame:
+    """Store ``df`` as a table bucketed by ``key``, sorted by it and ``then``; return the table read back.
+
+    Rows are dealt out by bucket first, so a bucket is one file.
 
     The table is registered in the session catalog under a unique name with its files
     under ``root``, so its bucket layout is known to the planner of later joins.
     """
     name = f"{table}_{uuid.uuid4().hex[:12]}"
     (
-        df.write.bucketBy(buckets, key)
-        .sortBy(key)
+        df.repartition(buckets, key).write.bucketBy(buckets, key)
+        .sortBy(key, *then)
         .option("path", f"{root}/{name}")
         .format("parquet")
         .saveAsTable(name)
@@ -71,7 +73,7 @@ def silver_join_layout(
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     root = scratch_path(spark, "silver-layout")
-    cust = write_bucketed(spark, silver["crm_cust_info"], "silver_crm_cust_info", "cst_key", n, root)
+    cust = write_bucketed(spark, silver["crm_cust_info"], "silver_crm_cust_info", "cst_key", n, root, then=("cst_id",))
     demo = write_bucketed(spark, silver["erp_cust_az12"], "silver_erp_cust_az12", "cid", n, root)
     loc = write_bucketed(spark, silver["erp_loc_a101"], "silver_erp_loc_a101", "cid", n, root)
     return G.dim_customers(cust, demo, loc, ctx)

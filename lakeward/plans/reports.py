@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.cleanse import month_start, valid_int_date
 from lakeward.operators.joins import left_join_spread
 from lakeward.plans.gold import VALID_GENDERS
+from lakeward.session import materialize
 
 FACT_BUSINESS_COLUMNS = [
     "order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
@@ -117,16 +118,18 @@ def top_customers(fact: DataFrame, dim_cust: DataFrame, k: int) -> DataFrame:
     """Customers ranked by total sales, keeping every customer ranked k or better (ties kept).
 
     The rank is taken over one row per customer after a partially aggregated group-by.
-    The top-k cut is the feature, so a global rank over the per-customer totals is used;
-    Spark evaluates ``rank() <= k`` as a group limit that keeps only the best rows of each
-    task before the final single-task step.
+    The k-th largest total is found first, which takes k rows from each task; only customers
+    that reach it are ranked, so for any k the rank never sees the others.
     """
     totals = (
         fact.where(F.col("customer_key") != -1)
         .groupBy("customer_key")
         .agg(_sum0("sales_amount").alias("sales_amount_total"), F.count_distinct("order_number").alias("orders"))
     )
-    ranked = totals.withColumn(
+    totals = materialize(totals, "customer-totals")
+    cut = totals.select("sales_amount_total").orderBy(F.col("sales_amount_total").desc()).limit(k)
+    least = cut.agg(F.min("sales_amount_total")).first()[0]
+    ranked = totals.where(F.col("sales_amount_total") >= F.lit(least)).withColumn(
         "sales_rank", F.rank().over(Window.orderBy(F.col("sales_amount_total").desc()))
     ).where(F.col("sales_rank") <= k)
     attrs = dim_cust.select(F.col("customer_key").alias("_ck"), "customer_id", "country")
@@ -293,21 +296,22 @@ def enrichment_coverage(customers: DataFrame, source: DataFrame, source_name: st
     """How ERP rows attach to CRM customers: matched, multiply matched and orphan rows.
 
     Source rows are first counted per cid (partial aggregation), so a repeated cid costs
-    one row in the join with the customers.
+    one row in the joins. NULL keys match nothing; they are counted and stay out of the joins.
     """
     per_cid = source.where(F.col("cid").isNotNull()).groupBy("cid").agg(F.count(F.lit(1)).alias("_n"))
-    matched = customers.join(per_cid, customers["cst_key"] == per_cid["cid"], "left").agg(
-        F.count(F.lit(1)).alias("customers"),
+    total = customers.agg(F.count(F.lit(1)).alias("customers"))
+    keyed = customers.where(F.col("cst_key").isNotNull())
+    matched = keyed.join(per_cid, keyed["cst_key"] == per_cid["cid"]).agg(
         F.count_if(F.col("_n") >= 1).alias("matched_customers"),
         F.count_if(F.col("_n") >= 2).alias("multi_matched_customers"),
     )
     keys = customers.where(F.col("cst_key").isNotNull()).select(F.col("cst_key").alias("_k")).distinct()
-    # NULL cids are orphans too; the spread join keeps them from meeting in one task.
-    orphans = left_join_spread(source.select("cid"), "cid", keys, "_k").agg(
-        F.count_if(F.col("_k").isNull()).alias("orphan_rows")
+    no_cid = source.where(F.col("cid").isNull()).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_cid.join(keys, per_cid["cid"] == keys["_k"], "left_anti").select("_n").unionAll(no_cid).agg(
+        F.sum("_n").alias("orphan_rows")
     )
-    # Two one-row results side by side: stack them and take each column's only value.
-    summary = matched.unionByName(orphans, allowMissingColumns=True).agg(
+    # One-row results side by side: stack them and take each column's only value.
+    summary = total.unionByName(matched, allowMissingColumns=True).unionByName(orphans, allowMissingColumns=True).agg(
         F.max("customers").alias("customers"),
         F.max("matched_customers").alias("matched_customers"),
         F.max("multi_matched_customers").alias("multi_matched_customers"),
@@ -402,8 +406,8 @@ def repeat_deliveries(bronze_sales: DataFrame) -> DataFrame:
     """Per weekly load: lines whose (order number, product number) already arrived in an earlier load.
 
     The first load of each key comes from a partially aggregated group-by; every line is
-    then compared with it through a join that spreads lines with a NULL key part (they
-    never count as repeats). Lines of the same key within one load are not repeats.
+    then compared with it. Lines with a NULL key part never are repeats; they are counted per
+    load and stay out of the join. Lines of the same key within one load are not repeats.
     """
     keyed = bronze_sales.select(
         "_bronze_loaded_at",
@@ -412,10 +416,11 @@ def repeat_deliveries(bronze_sales: DataFrame) -> DataFrame:
     )
     first = keyed.where(F.col("_line_key").isNotNull()).groupBy(F.col("_line_key").alias("_first_key")).agg(
         F.min("_bronze_loaded_at").alias("_first_load"))
-    joined = left_join_spread(keyed, "_line_key", first, "_first_key")
-    repeat = F.coalesce(F.col("_bronze_loaded_at") > F.col("_first_load"), F.lit(False))
-    return joined.groupBy(F.col("_bronze_loaded_at").alias("load_ts")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(repeat).alias("repeated_lines"),
-        F.count_if(F.col("_line_key").isNull()).alias("unkeyed_lines"),
-    )
+    joined = keyed.join(first, F.col("_line_key") == F.col("_first_key"))
+    repeat = F.count_if(F.col("_bronze_loaded_at") > F.col("_first_load"))
+    load, lines, none = F.col("_bronze_loaded_at").alias("load_ts"), F.count(F.lit(1)), F.lit(0).cast("bigint")
+    compared = joined.groupBy(load).agg(lines.alias("lines"), repeat.alias("repeated_lines"), none.alias("unkeyed_lines"))
+    unkeyed = keyed.where(F.col("_line_key").isNull()).groupBy(load).agg(
+        lines.alias("lines"), none.alias("repeated_lines"), lines.alias("unkeyed_lines"))
+    return compared.unionByName(unkeyed).groupBy("load_ts").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "repeated_lines", "unkeyed_lines")])

@@ -46,16 +46,16 @@ class RunContext:
 def build_session(
     master: str | None = None,
     app_name: str = "lakeward",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """A session configured the way the jobs expect: UTC, ANSI, AQE with skew handling.
 
-    ``master`` is left to the launcher (spark-submit, the cluster manager) when not given.
+    ``master`` and ``shuffle_partitions`` are left to the launcher (spark-submit, the cluster
+    manager) when not given.
     """
     builder = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
@@ -63,6 +63,8 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     for key, value in (extra or {}).items():
@@ -92,6 +94,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the session."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one intermediate result."""
     return f"{checkpoint_root(spark)}/lakeward-{purpose}-{uuid.uuid4().hex}"

@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.session import path_exists
+
 _COMMIT_SCHEMA = "commit_id BIGINT, layer STRING, table_name STRING, path STRING, row_count BIGINT"
 
 
@@ -87,10 +89,7 @@ class TableStore:
     # -- reading -----------------------------------------------------------------------
     def _log(self) -> DataFrame | None:
         path = f"{self.root}/_commits"
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path)
-        except Exception:
-            return None
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
 
     def current(self, layer: str, table: str) -> Staged | None:
         """The published version of ``layer.table`` (newest commit naming it), or None."""

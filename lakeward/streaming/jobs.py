@@ -11,6 +11,7 @@ started with another trigger.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from lakeward.streaming.sinks import BatchAppendSink, BucketMergeSink
 
 SALES_COLUMNS = [f.name for f in bronze_schema("crm_sales_details").fields]
 
+SOURCE_FILE = "_source_file"
+
 
 def extract_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int = 8) -> DataFrame:
     """A stream of one extract's batches, read with its declared bronze schema."""
@@ -36,11 +39,19 @@ def extract_stream(spark: SparkSession, source_dir: str, table: str, max_files_p
     )
 
 
-def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint_dir: str,
+def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, str], None], checkpoint_dir: str,
                output_mode: str = "append") -> None:
-    """Process every available batch through ``sink`` and stop; failures propagate."""
+    """Process every available batch through ``sink`` and stop; failures propagate.
+
+    The sink gets batch ids that begin with the id Spark keeps in the checkpoint. Batches of
+    another checkpoint, which count from 0 again, are therefore never taken for replays.
+    """
+    def deliver(batch: DataFrame, number: int) -> None:
+        stored = batch.sparkSession.read.text(f"{checkpoint_dir}/metadata").first()[0]
+        sink(batch, f"{json.loads(stored)['id']}-{number}")
+
     query = (
-        stream.writeStream.foreachBatch(sink)
+        stream.writeStream.foreachBatch(deliver)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -49,24 +60,31 @@ def run_to_end(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     query.awaitTermination()
 
 
-def validate_sales_batch(batch: DataFrame) -> None:
-    """A batch must have the ten bronze sales columns with their declared types and load stamps."""
-    expected = bronze_schema("crm_sales_details")
-    got = [(f.name, f.dataType) for f in batch.schema.fields]
-    want = [(f.name, f.dataType) for f in expected.fields]
-    if got != want:
-        raise ValueError(f"sales batch does not match the declared schema: {got}")
+def validate_sales_batch(batch: DataFrame) -> DataFrame:
+    """The batch without its file column, once every file it comes from has the declared schema.
+
+    The stream is read with that schema, which hides a missing column as NULLs, so the files'
+    own schemas are compared. ``maxFilesPerTrigger`` bounds how many there are.
+    """
+    want = {f.name: f.dataType for f in bronze_schema("crm_sales_details").fields}
+    for row in batch.select(SOURCE_FILE).distinct().collect():
+        got = {f.name: f.dataType for f in batch.sparkSession.read.parquet(row[0]).schema.fields}
+        if got != want:
+            wrong = sorted(n for n in want.keys() | got.keys() if want.get(n) != got.get(n))
+            raise ValueError(f"{row[0]} does not match the declared schema in {wrong}")
     if not batch.where(F.col("_bronze_loaded_at").isNull()).isEmpty():
         raise ValueError("sales batch holds rows without a load time")
+    return batch.drop(SOURCE_FILE)
 
 
 def ingest_sales(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    max_files_per_trigger: int = 8, after_write: Callable[[int], None] | None = None,
+    max_files_per_trigger: int = 8, after_write: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Append sales extract batches to a bronze table exactly once; return the table."""
     sink = BatchAppendSink(table_dir, validate_sales_batch, after_write)
-    run_to_end(extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger), sink, checkpoint_dir)
+    stream = extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
+    run_to_end(stream.withColumn(SOURCE_FILE, F.col("_metadata.file_path")), sink, checkpoint_dir)
     return sink.read(spark, SALES_COLUMNS)
 
 
@@ -77,7 +95,7 @@ def _customer_merge(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def upsert_customers(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, ctx: RunContext,
-    buckets: int = 16, max_files_per_trigger: int = 8, after_write: Callable[[int], None] | None = None,
+    buckets: int = 16, max_files_per_trigger: int = 8, after_write: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Merge customer batches by cst_id; an incoming version replaces the stored one only if it ranks higher.
 
@@ -119,7 +137,7 @@ def _history_merge(existing: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def merge_product_history(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, ctx: RunContext,
-    buckets: int = 16, max_files_per_trigger: int = 8, after_write: Callable[[int], None] | None = None,
+    buckets: int = 16, max_files_per_trigger: int = 8, after_write: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Maintain product version history incrementally; rejected rows go to a quarantine table.
 
@@ -128,7 +146,7 @@ def merge_product_history(
     """
     quarantine = BatchAppendSink(f"{table_dir}_rejected")
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+    def prepare(batch: DataFrame, batch_id: str) -> DataFrame:
         quarantine(S.rejected_products(batch), batch_id)
         return _product_clean(batch, ctx)
 
@@ -147,7 +165,7 @@ def _replace_by_key(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
 
 def daily_revenue(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, ctx: RunContext,
-    buckets: int = 16, max_files_per_trigger: int = 8, after_write: Callable[[int], None] | None = None,
+    buckets: int = 16, max_files_per_trigger: int = 8, after_write: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Revenue per order date from the sales stream; late lines update their day, none is dropped.
 
@@ -170,7 +188,7 @@ def daily_revenue(
 def enrich_sales(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, ctx: RunContext,
     dim_products: DataFrame, dim_customers: DataFrame, max_files_per_trigger: int = 8,
-    after_write: Callable[[int], None] | None = None,
+    after_write: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Sales lines to fact rows as they arrive, keyed against a fixed snapshot of the dimensions."""
     sales = S.clean_sales(extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger), ctx)

@@ -3,7 +3,9 @@
 Structured Streaming records a batch's source offsets before running it and commits it
 after the sink returns. After a failure the uncommitted batch runs again with the same id
 and the same rows, so a sink is exactly-once when replaying a batch id has no further
-effect. Both sinks here are built that way:
+effect. A batch id is unique within one checkpoint only, so both sinks get ids that also name
+the stream (see ``run_to_end``): a second stream into the same table adds its rows. Both are
+built that way:
 
 - :class:`BatchAppendSink` writes batch ``n`` to ``<table>/batch_id=n``, replacing any
   partial output of an earlier attempt at the same batch.
@@ -20,29 +22,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-
+from lakeward.session import path_exists
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+BUCKET = "_bucket"
 
 
 class BatchAppendSink:
     """Append each micro-batch to a Parquet table, idempotently per batch id."""
 
-    def __init__(self, table_dir: str, validate: Callable[[DataFrame], None] | None = None,
-                 after_write: Callable[[int], None] | None = None):
+    def __init__(self, table_dir: str, validate: Callable[[DataFrame], DataFrame] | None = None,
+                 after_write: Callable[[str], None] | None = None):
         self.table_dir = table_dir.rstrip("/")
         self.validate = validate
         self.after_write = after_write
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: str) -> None:
         if self.validate is not None:
-            self.validate(batch)
+            batch = self.validate(batch)
         batch.write.mode("overwrite").parquet(f"{self.table_dir}/batch_id={batch_id}")
         if self.after_write is not None:
             self.after_write(batch_id)
@@ -57,14 +53,14 @@ class BucketMergeSink:
 
     ``merge(existing, incoming)`` receives the stored rows of the buckets the batch touches
     and the batch rows (both with the ``_bucket`` column) and returns the new content of
-    those buckets. Only touched buckets are rewritten, so a batch costs its own size plus
-    the buckets it lands in, not the whole table.
+    those buckets. Only touched buckets are rewritten. A batch that spreads over all keys touches
+    every bucket; give large tables many buckets, so that small batches rewrite little.
     """
 
     def __init__(self, table_dir: str, key: str, buckets: int,
                  merge: Callable[[DataFrame, DataFrame], DataFrame],
-                 prepare: Callable[[DataFrame, int], DataFrame] | None = None,
-                 after_write: Callable[[int], None] | None = None):
+                 prepare: Callable[[DataFrame, str], DataFrame] | None = None,
+                 after_write: Callable[[str], None] | None = None):
         self.table_dir = table_dir.rstrip("/")
         self.key = key
         self.buckets = buckets
@@ -80,7 +76,7 @@ class BucketMergeSink:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.table_dir).where(F.col(BUCKET).isin(touched))
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: str) -> None:
         spark = batch.sparkSession
         staging = f"{self.table_dir}_staging/batch_id={batch_id}"
         if not path_exists(spark, f"{staging}/_SUCCESS"):

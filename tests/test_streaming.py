@@ -86,3 +86,29 @@ def test_daily_revenue_equals_batch_aggregate(spark, data_dir):
         F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("bigint").alias("sales_amount_total"),
         F.coalesce(F.sum("sls_quantity"), F.lit(0)).cast("bigint").alias("quantity_total"))
     assert _rows(streamed.select(*batch.columns)) == _rows(batch)
+
+
+def test_a_second_stream_adds_its_rows_and_a_replay_none(spark, data_dir):
+    sales = read_source(spark, str(data_dir / "sf0.001"), "crm_sales_details")
+    root = scratch_path(spark, "two-streams")
+    _deliver(sales, f"{root}/one", 2)
+    _deliver(sales, f"{root}/two", 2)
+    for name in ("one", "one", "two"):
+        table = SJ.ingest_sales(spark, f"{root}/{name}", f"{root}/table", f"{root}/cp-{name}")
+    assert table.count() == 2 * sales.count()
+
+    schema = ("cst_id BIGINT, cst_key STRING, cst_firstname STRING, cst_lastname STRING, "
+              "cst_marital_status STRING, cst_gndr STRING, cst_create_date DATE, _bronze_loaded_at TIMESTAMP_NTZ")
+    for name, first in (("a", 0), ("b", 50)):  # made-up customers, half of them in both deliveries
+        rows = [(i, f"CX{i}", "N", "N", "S", "M", dt.date(2024, 1, 1), dt.datetime(2024, 1, 8)) for i in range(first, first + 100)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/customers-{name}")
+        merged = SJ.upsert_customers(spark, f"{root}/customers-{name}", f"{root}/customers", f"{root}/cp-{name}", CTX, buckets=4)
+    assert merged.count() == 150
+
+
+def test_a_file_without_a_column_is_refused(spark, data_dir):
+    sales = read_source(spark, str(data_dir / "sf0.001"), "crm_sales_details")
+    root = scratch_path(spark, "missing-column")
+    sales.drop("sls_price").write.parquet(f"{root}/src")
+    with pytest.raises(Exception, match="sls_price"):
+        SJ.ingest_sales(spark, f"{root}/src", f"{root}/table", f"{root}/cp")
