@@ -99,6 +99,11 @@ def superseded_customers(spark: SparkSession, folder: str) -> DataFrame:
     return S.superseded_customers(read_source(spark, folder, "crm_cust_info"))
 
 
+#: Layer of gold tables that are built alone; readers of the published star never see them.
+DRAFT = "draft"
+GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
+
+
 # -- gold ----------------------------------------------------------------------------------
 
 def silver_frames(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> dict[str, DataFrame]:
@@ -118,32 +123,41 @@ def star(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> dic
 
 def dim_customers(spark: SparkSession, folder: str, ctx: RunContext | None = None,
                   store: TableStore | None = None) -> DataFrame:
-    """Build and write the customer dimension; return the stored rows."""
+    """Build and write the customer dimension; return the stored rows.
+
+    A table built alone is a draft: only ``gold_layer`` publishes, all three as one set.
+    """
     c = _ctx(ctx)
     silver = silver_frames(spark, folder, c)
     st = _store(spark, store)
-    st.write("gold", "dim_customers",
+    st.write(DRAFT, "dim_customers",
              G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], c))
-    return st.read("gold", "dim_customers")
+    return st.read(DRAFT, "dim_customers")
 
 
 def dim_products(spark: SparkSession, folder: str, ctx: RunContext | None = None,
                  store: TableStore | None = None) -> DataFrame:
-    """Build and write the product dimension; return the stored rows."""
+    """Build and write the product dimension; return the stored rows.
+
+    A table built alone is a draft: only ``gold_layer`` publishes, all three as one set.
+    """
     c = _ctx(ctx)
     silver = silver_frames(spark, folder, c)
     st = _store(spark, store)
-    st.write("gold", "dim_products", G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], c))
-    return st.read("gold", "dim_products")
+    st.write(DRAFT, "dim_products", G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], c))
+    return st.read(DRAFT, "dim_products")
 
 
 def fact_sales(spark: SparkSession, folder: str, ctx: RunContext | None = None,
                store: TableStore | None = None) -> DataFrame:
-    """Build and write the sales fact from freshly built dimensions; return the stored rows."""
+    """Build and write the sales fact from freshly built dimensions; return the stored rows.
+
+    A table built alone is a draft: only ``gold_layer`` publishes, all three as one set.
+    """
     s = star(spark, folder, ctx)
     st = _store(spark, store)
-    st.write("gold", "fact_sales", s["fact_sales"])
-    return st.read("gold", "fact_sales")
+    st.write(DRAFT, "fact_sales", s["fact_sales"])
+    return st.read(DRAFT, "fact_sales")
 
 
 def gold_layer(spark: SparkSession, folder: str, ctx: RunContext | None = None,
@@ -166,14 +180,22 @@ def enforce_grain(spark: SparkSession, folder: str, ctx: RunContext | None = Non
 
 # -- star queries and reports -----------------------------------------------------------------
 
-def _star_rows(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
-    s = star(spark, folder, ctx)
+def published_star(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                   store: TableStore | None = None) -> dict[str, DataFrame]:
+    """The star that ``store`` has published, or one built from the folder's tables without a store."""
+    return star(spark, folder, ctx) if store is None else store.read_set("gold", GOLD_TABLES)
+
+
+def _star_rows(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+               store: TableStore | None = None) -> DataFrame:
+    s = published_star(spark, folder, ctx, store)
     return R.star_join(s["fact_sales"], s["dim_products"], s["dim_customers"])
 
 
-def star_join(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+def star_join(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+              store: TableStore | None = None) -> DataFrame:
     """Every fact row with its product and customer attributes."""
-    return _star_rows(spark, folder, ctx)
+    return _star_rows(spark, folder, ctx, store)
 
 
 def sales_date_range(
@@ -181,29 +203,37 @@ def sales_date_range(
     date_column: str = "order_date", lo: dt.date = dt.date(2023, 1, 1), hi: dt.date = dt.date(2023, 3, 31),
     store: TableStore | None = None,
 ) -> DataFrame:
-    """Fact rows in an inclusive date range, read from the month-partitioned fact."""
-    s = star(spark, folder, ctx)
-    st = _store(spark, store)
-    # The fact is written once first: range partitioning samples its input, which would
-    # otherwise recompute the whole star before the partitioned write computes it again.
-    stored = L.write_fact_by_month(st, materialize(s["fact_sales"], "fact"))
-    return R.sales_in_range(stored, date_column, lo, hi)
+    """Fact rows in an inclusive date range.
+
+    With a store, the fact stored by month is read if there is one (only the months asked for),
+    else the published fact. Nothing is written.
+    """
+    if store is not None and store.exists("gold", "fact_sales_by_month"):
+        fact = store.read("gold", "fact_sales_by_month")
+    else:
+        fact = published_star(spark, folder, ctx, store)["fact_sales"]
+    return R.sales_in_range(fact, date_column, lo, hi)
 
 
-def category_drilldown(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+def category_drilldown(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                       store: TableStore | None = None) -> DataFrame:
     """Sales totals by category, subcategory and product line with subtotals and a grand total."""
-    return R.category_drilldown(_star_rows(spark, folder, ctx))
+    s = published_star(spark, folder, ctx, store)
+    return R.category_drilldown(s["fact_sales"], s["dim_products"])
 
 
 def customer_slice(spark: SparkSession, folder: str, ctx: RunContext | None = None,
-                   gender: str = "Female", marital_status: str = "Married") -> DataFrame:
+                   gender: str = "Female", marital_status: str = "Married",
+                   store: TableStore | None = None) -> DataFrame:
     """Sales by country for one gender and marital status."""
-    return R.customer_slice(_star_rows(spark, folder, ctx), gender, marital_status)
+    s = published_star(spark, folder, ctx, store)
+    return R.customer_slice(s["fact_sales"], s["dim_customers"], gender, marital_status)
 
 
-def revenue_by_category_country(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+def revenue_by_category_country(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                                store: TableStore | None = None) -> DataFrame:
     """Revenue by product category and customer country across the whole star."""
-    return R.revenue_by_category_country(_star_rows(spark, folder, ctx))
+    return R.revenue_by_category_country(_star_rows(spark, folder, ctx, store))
 
 
 def monthly_sales_trend(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:

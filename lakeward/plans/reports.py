@@ -56,16 +56,20 @@ def sales_in_range(fact: DataFrame, date_column: str, lo: dt.date, hi: dt.date)
     return fact.where(cond).select(*FACT_BUSINESS_COLUMNS)
 
 
-def category_drilldown(star: DataFrame) -> DataFrame:
+def category_drilldown(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Totals by category > subcategory > product line with subtotals and a grand total.
 
-    ``rollup`` computes all four levels in one aggregation; ``grouping_id`` separates a
-    rolled-up level from a genuine NULL attribute.
+    Sales are totalled per product before they meet the dimension, so the join and the four
+    levels of ``rollup`` handle one row per product. ``grouping_id`` separates a rolled-up
+    level from a genuine NULL attribute.
     """
-    agg = star.rollup("category", "subcategory", "product_line").agg(
-        F.grouping_id("category", "subcategory", "product_line").alias("_gid"),
-        F.count(F.lit(1)).alias("lines"),
-        _sum0("sales_amount").alias("sales_amount_total"),
+    per_product = fact.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("lines"), _sum0("sales_amount").alias("sales"), _sum0("quantity").alias("quantity"))
+    names = ["category", "subcategory", "product_line"]
+    agg = per_product.join(dim_prod.select("product_key", *names), "product_key", "left").rollup(*names).agg(
+        F.grouping_id(*names).alias("_gid"),
+        _sum0("lines").alias("lines"),
+        _sum0("sales").alias("sales_amount_total"),
         _sum0("quantity").alias("quantity_total"),
     )
     level = (
@@ -77,13 +81,17 @@ def category_drilldown(star: DataFrame) -> DataFrame:
     )
 
 
-def customer_slice(star: DataFrame, gender: str, marital_status: str) -> DataFrame:
-    """Totals by country for customers of one gender and marital status."""
-    sliced = star.where((F.col("gender") == gender) & (F.col("marital_status") == marital_status))
-    return sliced.groupBy("country").agg(
-        F.count_distinct("customer_key").alias("customers"),
-        F.count(F.lit(1)).alias("lines"),
-        _sum0("sales_amount").alias("sales_amount_total"),
+def customer_slice(fact: DataFrame, dim_cust: DataFrame, gender: str, marital_status: str) -> DataFrame:
+    """Totals by country for customers of one gender and marital status.
+
+    Sales are totalled per customer before they meet the customers of the slice.
+    """
+    per_customer = fact.groupBy("customer_key").agg(F.count(F.lit(1)).alias("lines"), _sum0("sales_amount").alias("sales"))
+    chosen = dim_cust.where((F.col("gender") == gender) & (F.col("marital_status") == marital_status))
+    return chosen.select("customer_key", "country").join(per_customer, "customer_key").groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"),
+        _sum0("lines").alias("lines"),
+        _sum0("sales").alias("sales_amount_total"),
     )
 
 

@@ -80,3 +80,18 @@ def test_gold_refresh_rerun_publishes_the_same_rows(spark, data_dir):
     assert first == second
     published = store.read_set("gold", G.GOLD_TABLES)
     assert sorted(map(repr, published["fact_sales"].collect())) == first
+
+
+def test_reports_read_the_published_star(spark, data_dir):
+    from lakeward import jobs
+    from lakeward.session import scratch_path
+
+    folder = str(data_dir / "sf0.001")
+    store = TableStore(spark, scratch_path(spark, "published"))
+    jobs.gold_layer(spark, folder, store=store)
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    for job in (jobs.category_drilldown, jobs.customer_slice, jobs.sales_date_range, jobs.revenue_by_category_country):
+        assert rows(job(spark, "/no/such/folder", store=store)) == rows(job(spark, folder))
+    before = store.current("gold", "dim_customers")
+    jobs.dim_customers(spark, folder, store=store)
+    assert store.exists("draft", "dim_customers") and before == store.current("gold", "dim_customers")
