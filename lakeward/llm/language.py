@@ -48,9 +48,17 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[found], np.searchsorted(found, starts)
 
 
-def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, axis=0, dtype=np.float64)])
-    return total[bounds[1:]] - total[bounds[:-1]]
+def _sums(table: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the codes' values for each text (row) and each row of ``table`` (column).
+
+    One row of the table is summed at a time, so memory doesn't grow with the languages.
+    """
+    sums = np.zeros((len(bounds) - 1, len(table)))
+    total = np.zeros(len(codes) + 1)
+    for i, values in enumerate(table):
+        np.cumsum(values[codes], out=total[1:])
+        sums[:, i] = total[bounds[1:]] - total[bounds[:-1]]
+    return sums
 
 
 def trigram_model(frame: DataFrame, text: str, declared: Column) -> tuple[list[str], np.ndarray]:
@@ -103,12 +111,12 @@ def identify(
     host = F.lit(None).cast("string") if host is None else host
     languages, table = trigram_model(frame, text, declared)
     names = [*languages, UNDETERMINED]
-    shared = frame.sparkSession.sparkContext.broadcast(table)
+    shared = frame.sparkSession.sparkContext.broadcast(np.ascontiguousarray(table.T))
 
     def likelihoods(texts: pa.Array) -> list[pa.Array]:
         codes, bounds = _grams(texts)
         # Neighbouring trigrams share two letters, so three of them count as one observation.
-        sums = _sums(shared.value[codes], bounds) / 3
+        sums = _sums(shared.value, codes, bounds) / 3
         offsets = np.arange(len(texts) + 1) * len(names)
         return [
             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sums.ravel())),
