@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeward.operators.joins import lookup_key
 from lakeward.operators.profiling import approx_key_health
 from lakeward.operators.sketches import heavy_hitters
+from lakeward.plans import customers_and_baskets as B
 from lakeward.plans import gold as G
 from lakeward.plans import layout as L
 from lakeward.plans import profiles as P
@@ -316,6 +317,27 @@ def customer_enrichment_coverage(spark: SparkSession, folder: str, ctx: RunConte
         R.enrichment_coverage(cust, s["erp_loc_a101"], "locations"))
 
 
+def customer_match_recovery(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """For every ERP id without a CRM customer, the customer that it most likely means."""
+    c = _ctx(ctx)
+    sources = {"demographics": "erp_cust_az12", "locations": "erp_loc_a101"}
+    cust = S.clean_customers(read_source(spark, folder, "crm_cust_info"), c)
+    found = [B.match_recovery(cust, S.SILVER_BUILDERS[t](read_source(spark, folder, t), c), name)
+             for name, t in sources.items()]
+    return found[0].unionByName(found[1])
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers buy in the same order, and how much more often than chance."""
+    return B.products_bought_together(read_source(spark, folder, "crm_sales_details"))
+
+
+def customer_segments(store: TableStore, ctx: RunContext | None = None) -> DataFrame:
+    """Buying customers of the published star scored on recency, frequency and value."""
+    s = store.read_set("gold", GOLD_TABLES)
+    return B.customer_segments(s["fact_sales"], s["dim_customers"], _ctx(ctx).as_of_date())
+
+
 def gender_source_breakdown(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     """Where each customer dimension row's gender came from."""
     s = silver_frames(spark, folder, ctx)

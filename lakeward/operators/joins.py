@@ -41,8 +41,14 @@ def not_in(
 
 
 def count_not_in(child: DataFrame, child_key: Column | str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """One-row DataFrame ``failing_rows``: rows of ``child`` that fail a NOT IN reference check."""
-    return not_in(child, child_key, parent, parent_col).agg(F.count(F.lit(1)).alias("failing_rows"))
+    """One-row DataFrame ``failing_rows``: rows of ``child`` that fail a NOT IN reference check.
+
+    Rows are counted per key before the join, so a frequent key is one row there.
+    """
+    key = F.col(child_key) if isinstance(child_key, str) else child_key
+    counted = child.groupBy(key.alias("_child_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    return not_in(counted, "_child_key", parent, parent_col).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("failing_rows"))
 
 
 def left_join_spread(

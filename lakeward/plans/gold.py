@@ -148,11 +148,15 @@ def build_gold(silver: dict[str, DataFrame], ctx: RunContext, buckets: int | Non
 GOLD_TABLES = ["dim_customers", "dim_products", "fact_sales"]
 
 
-def stage_gold(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
+def broken_grains(tables: dict[str, DataFrame]) -> list[str]:
+    """Names of the grain checks that find a repeated key."""
+    return [r["check_name"] for r in grain_report(tables).collect() if r["duplicate_groups"] > 0]
+
+
+def stage_star(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
                buckets: int | None = None) -> tuple[list, dict[str, DataFrame]]:
-    """Stage both dimensions, then the fact built from the staged dimensions, then check the grain.
+    """Stage both dimensions, then the fact built from the staged dimensions; nothing is published.
 
-    Nothing is published. Raises :class:`GrainViolation` when a declared key repeats.
     Returns the staged versions and the staged tables read back.
     """
     dims = build_gold(silver, ctx, buckets)
@@ -163,12 +167,17 @@ def stage_gold(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
     dp = spark.read.parquet(staged_dp.path)
     staged_fact = store.stage("gold", "fact_sales", fact_sales(silver["crm_sales_details"], dp, dc, ctx))
     fact = spark.read.parquet(staged_fact.path)
-    tables = {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
-    report = grain_report(tables).collect()
-    if not all(r["publish"] for r in report):
-        bad = [r["check_name"] for r in report if r["duplicate_groups"] > 0]
+    return [staged_dc, staged_dp, staged_fact], {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
+
+
+def stage_gold(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
+               buckets: int | None = None) -> tuple[list, dict[str, DataFrame]]:
+    """Like :func:`stage_star`, but raises :class:`GrainViolation` when a declared key repeats."""
+    staged, tables = stage_star(store, silver, ctx, buckets)
+    bad = broken_grains(tables)
+    if bad:
         raise GrainViolation(f"grain violated by {bad}; previous gold tables kept")
-    return [staged_dc, staged_dp, staged_fact], tables
+    return staged, tables
 
 
 def gold_layer(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,

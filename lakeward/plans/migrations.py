@@ -1,9 +1,9 @@
 """Schema migrations of stored tables.
 
-Parquet files cannot be altered in place, and an overwrite that fails half-way loses the
-table. A migration therefore writes the migrated rows as a new version and publishes it
-through the table store only when every row converted; otherwise the stored version
-stays current and untouched.
+A new column is a change of the stored schema alone: the data files stay, and their rows read
+NULL. A change of type needs new files, and an overwrite that fails half-way loses the table.
+The migrated rows are therefore written as a new version, published only when every row
+converted; otherwise the stored version stays current and untouched.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ def add_column(store: TableStore, layer: str, table: str, column: str, dtype: Da
 
     Returns True when the column was added, False when it already existed (no change).
     """
-    current = store.read(layer, table)
-    if column in current.columns:
+    if column in store.read(layer, table).columns:
         return False
-    store.write(layer, table, current.withColumn(column, F.lit(None).cast(dtype)))
+    store.add_column(layer, table, column, dtype)
     return True
 
 

@@ -10,24 +10,33 @@ a refused check simply leaves the previous commit current.
 Layout under ``root``::
 
     <layer>/<table>/v<version>/...   data of one staged version
-    _commits/                        log rows: commit_id, layer, table_name, path, rows
+    _commits/                        log rows: commit_id, layer, table_name, path, rows, ...
+
+A commit may also name folders added to a version since, and the table's columns where they
+are more than its files hold. So appending writes only the new rows, and adding a column
+writes no data at all.
 
 Assumes one writer at a time per root.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from lakeward.session import path_exists
 
-_COMMIT_SCHEMA = "commit_id BIGINT, layer STRING, table_name STRING, path STRING, row_count BIGINT"
+_COMMIT_SCHEMA = (
+    "commit_id BIGINT, layer STRING, table_name STRING, path STRING, row_count BIGINT, "
+    "added_paths ARRAY<STRING>, schema_json STRING"
+)
 
 
 @dataclass(frozen=True)
@@ -38,6 +47,8 @@ class Staged:
     table: str
     path: str
     row_count: int | None = None
+    added_paths: tuple[str, ...] = ()
+    schema_json: str | None = None
 
 
 class TableStore:
@@ -75,7 +86,9 @@ class TableStore:
     def commit(self, staged: Iterable[Staged]) -> int:
         """Publish staged versions together by appending one file to the commit log."""
         commit_id = time.time_ns()
-        rows = [(commit_id, s.layer, s.table, s.path, s.row_count) for s in staged]
+        rows = [
+            (commit_id, s.layer, s.table, s.path, s.row_count, list(s.added_paths), s.schema_json) for s in staged
+        ]
         entry = self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(f"{self.root}/_commits")
         return commit_id
@@ -86,6 +99,24 @@ class TableStore:
         self.commit([staged])
         return staged
 
+    def stage_rows(self, layer: str, table: str, df: DataFrame) -> Staged:
+        """Write ``df`` as further rows of ``layer.table``, unpublished; stored files stay as they are."""
+        current = self.current(layer, table)
+        if current is None:
+            return self.stage(layer, table, df)
+        columns = self.open(current).columns
+        if sorted(df.columns) != sorted(columns):
+            raise ValueError(f"{layer}.{table} has the columns {columns}, not {df.columns}")
+        new = self.stage(layer, table, df.select(*columns))
+        total = None if current.row_count is None else current.row_count + new.row_count
+        return replace(current, row_count=total, added_paths=(*current.added_paths, new.path))
+
+    def add_column(self, layer: str, table: str, column: str, dtype: DataType) -> None:
+        """Publish the same files under a schema with one more, nullable column; stored rows read NULL."""
+        current = self.current(layer, table)
+        schema = self.read(layer, table).schema.add(column, dtype, nullable=True)
+        self.commit([replace(current, schema_json=schema.json())])
+
     # -- reading -----------------------------------------------------------------------
     def _log(self) -> DataFrame | None:
         path = f"{self.root}/_commits"
@@ -99,12 +130,21 @@ class TableStore:
         row = (
             log.where((F.col("layer") == layer) & (F.col("table_name") == table))
             .orderBy(F.col("commit_id").desc())
-            .select("path", "row_count")
             .first()
         )
-        if row is None:
-            return None
-        return Staged(layer, table, row["path"], row["row_count"])
+        return None if row is None else self._version(row)
+
+    @staticmethod
+    def _version(row: Row) -> Staged:
+        return Staged(row["layer"], row["table_name"], row["path"], row["row_count"],
+                      tuple(row["added_paths"] or ()), row["schema_json"])
+
+    def open(self, version: Staged) -> DataFrame:
+        """The rows of one version, published or not."""
+        reader = self.spark.read
+        if version.schema_json is not None:
+            reader = reader.schema(StructType.fromJson(json.loads(version.schema_json)))
+        return reader.parquet(version.path, *version.added_paths)
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current(layer, table) is not None
@@ -114,7 +154,7 @@ class TableStore:
         cur = self.current(layer, table)
         if cur is None:
             raise LookupError(f"{layer}.{table} has never been published under {self.root}")
-        return self.spark.read.parquet(cur.path)
+        return self.open(cur)
 
     def read_set(self, layer: str, tables: list[str]) -> dict[str, DataFrame]:
         """Read several tables from the newest commit that published all of them together."""
@@ -132,5 +172,5 @@ class TableStore:
         if complete is None:
             raise LookupError(f"no commit publishes {tables} together under {self.root}")
         rows = log.where((F.col("commit_id") == complete) & (F.col("layer") == layer)).collect()
-        paths = {r["table_name"]: r["path"] for r in rows}
-        return {t: self.spark.read.parquet(paths[t]) for t in tables}
+        versions = {r["table_name"]: self._version(r) for r in rows}
+        return {t: self.open(versions[t]) for t in tables}
