@@ -26,6 +26,7 @@ from lakeward.plans import profiles as P
 from lakeward.plans import reports as R
 from lakeward.plans import silver as S
 from lakeward.plans import suites as V
+from lakeward.plans import violations as X
 from lakeward.session import RunContext, materialize, scratch_path
 from lakeward.sources.store import TableStore
 from lakeward.sources.tables import read_source, read_sources
@@ -527,6 +528,23 @@ def suite_gold(spark, folder, ctx=None, store=None) -> DataFrame:
     return _stored_scoreboard(spark, "suite_gold", board, store)
 
 
+def check_violations(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                     store: TableStore | None = None) -> DataFrame:
+    """The rows behind every failed check; with a store, of the tables that it has published.
+
+    The failing rows are stored with all their columns, one table per suite and checked table.
+    """
+    c = _ctx(ctx)
+    st = _store(spark, store)
+    if store is None:
+        silver = {t: materialize(df, t) for t, df in silver_frames(spark, folder, c).items()}
+        _, gold = G.stage_star(st, silver, c)
+    else:
+        silver = {t: st.read("silver", t) for t in S.SILVER_BUILDERS}
+        gold = st.read_set("gold", GOLD_TABLES)
+    return X.store_violations(st, X.violations({**silver, **gold}, c.as_of_date()))
+
+
 # -- approximate statistics ------------------------------------------------------------------
 
 def approx_top_values(spark: SparkSession, folder: str) -> DataFrame:
