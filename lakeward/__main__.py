@@ -26,6 +26,8 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("rebuild", help="CSV extracts to the published star schema")
     run.add_argument("--source", required=True, help="folder holding <table>.csv for the six extracts")
+    run.add_argument("--no-line-breaks", action="store_true",
+                     help="no field of the extracts holds a line break, so several tasks can read one file")
     silver = sub.add_parser("refresh-silver", help="stored bronze to the silver tables")
     gold = sub.add_parser("refresh-gold", help="stored silver to the published star schema")
     for command in (run, silver, gold):
@@ -42,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     store = TableStore(spark, args.store)
     if args.command == "rebuild":
-        rebuild(store, args.source, ctx).orderBy("layer", "table_name").show(truncate=False)
+        rebuild(store, args.source, ctx, multiline=not args.no_line_breaks).orderBy("layer", "table_name").show(truncate=False)
         return
     refresh = refresh_silver if args.command == "refresh-silver" else refresh_gold
     for table, rows in refresh(store, ctx).items():

@@ -44,11 +44,11 @@ def load_system(store: TableStore, source_dir: str, tables: tuple[str, ...], ctx
     )
 
 
-def load_crm(store: TableStore, source_dir: str, ctx: RunContext) -> DataFrame:
+def load_crm(store: TableStore, source_dir: str, ctx: RunContext, multiline: bool = True) -> DataFrame:
     """Load the customer, product and sales extracts of the CRM."""
-    return load_system(store, source_dir, CRM_TABLES, ctx)
+    return load_system(store, source_dir, CRM_TABLES, ctx, multiline)
 
 
-def load_erp(store: TableStore, source_dir: str, ctx: RunContext) -> DataFrame:
+def load_erp(store: TableStore, source_dir: str, ctx: RunContext, multiline: bool = True) -> DataFrame:
     """Load the demographics, location and category extracts of the ERP."""
-    return load_system(store, source_dir, ERP_TABLES, ctx)
+    return load_system(store, source_dir, ERP_TABLES, ctx, multiline)

@@ -10,10 +10,14 @@ from lakeward.schemas import SOURCE_TABLES, bronze_schema
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one bronze table ``<folder>/<table>.parquet`` with its declared schema.
 
-    The schema is given to the reader, so no file footer is read to infer it, and
-    columns bind by name: extra columns in the files are not read at all.
+    Columns bind by name: extra columns in the files are not read at all. A declared column that
+    the files lack would read as NULL, so it is an error.
     """
-    return spark.read.schema(bronze_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
+    path, schema = f"{folder.rstrip('/')}/{table}.parquet", bronze_schema(table)
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_sources(spark: SparkSession, folder: str, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
