@@ -1,25 +1,39 @@
 """Score texts by their nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over terms whose presence goes with the label. The
-nearest examples by cosine are found exactly through an inverted index whose lists are cut
-into blocks: a block's largest weights bound every score in it, so most are never read.
+Examples and texts are TF-IDF vectors over every term that an example has, so a copy of an
+example always finds it. Terms whose presence goes with the label weigh more. The nearest
+examples by cosine are exact: terms that many examples share are multiplied as one matrix, all
+others are added up from inverted lists.
 """
 
 from __future__ import annotations
 
-import heapq
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from lakeward.llm.text_arrays import ALPHANUMERIC, mix, split_words
+from lakeward.llm.text_arrays import ALPHANUMERIC, mix, slices, split_words
 
-BLOCK = 64
 PREFIX = 4  # bytes; a word's beginning is a term of its own, so that variants of a word meet
 LEAST_EXAMPLES = 4
 LEAST_Z = 4.0
 LEAST_LIFT = 2.0
 NEIGHBOURS = 15
+#: Terms that this share of the examples has are multiplied as a matrix.
+FREQUENT = 0.1
+#: Texts that are compared with all examples at a time.
+TEXTS = 256
+
+
+def in_pieces(texts: pa.Array, find: Callable[[pa.Array], tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """What ``find`` returns for all texts, found slice by slice to bound memory; rows come first."""
+    parts, start = [find(texts.slice(0, 0))], 0
+    for piece in slices(pa.record_batch([texts], names=["text"]), "text"):
+        rows, *others = find(piece.column("text"))
+        parts.append((rows + start, *others))
+        start += len(piece)
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,17 +56,19 @@ def known_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np
     """Like text_terms, with places in the sorted ``vocabulary`` and no other terms."""
     if not len(vocabulary):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    low = np.zeros(1 << 16, dtype=bool)  # most words are ruled out by 16 bits of their hash
-    low[vocabulary & np.uint64(0xFFFF)] = True
+    slots = np.full(1 << 22, -1, dtype=np.int32)  # most words are placed, or ruled out, by 22 bits of their hash
+    slots[vocabulary & np.uint64(0x3FFFFF)] = np.arange(len(vocabulary))
     words = split_words(texts, ALPHANUMERIC)
     all_rows, keys = words.rows, []
     long = words.ends - words.starts > PREFIX
     whole = words.hashes()
     words.starts, words.ends = words.starts[long], words.starts[long] + PREFIX
     for rows, terms in ((all_rows, whole), (all_rows[long], mix(words.hashes() + np.uint64(1)))):
-        maybe = np.flatnonzero(low[terms & np.uint64(0xFFFF)])
-        terms = terms[maybe]
-        place = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
+        place = slots[terms & np.uint64(0x3FFFFF)]
+        maybe = np.flatnonzero(place >= 0)
+        terms, place = terms[maybe], place[maybe].astype(np.int64)
+        other = np.flatnonzero(vocabulary[place] != terms)
+        place[other] = np.minimum(np.searchsorted(vocabulary, terms[other]), len(vocabulary) - 1)
         found = vocabulary[place] == terms
         keys.append(rows[maybe[found]] * len(vocabulary) + place[found])
     key, counts = np.unique(np.concatenate(keys), return_counts=True)
@@ -65,7 +81,7 @@ def telling_terms(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     Their odds of label 1 are LEAST_LIFT times the usual or more, LEAST_Z deviations from chance.
     Copies count once: examples are taken as one when their rare terms have the same smallest hash.
     """
-    rows, terms, _ = text_terms(texts)
+    rows, terms, _ = in_pieces(texts, text_terms)
     names, place = np.unique(terms, return_inverse=True)
     rare = np.bincount(place, minlength=len(names))[place] <= 0.05 * len(labels) + 1
     smallest = np.full(len(labels), np.iinfo(np.uint64).max)
@@ -81,7 +97,11 @@ def telling_terms(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 
 
 class LabelIndex:
-    """Inverted lists of the examples' weights, with the largest weight per term and block."""
+    """Weights of the examples' terms: a matrix of the frequent ones, inverted lists of the others.
+
+    ``idf`` weighs the terms of ``vocabulary``. Terms that no example has favour none of them, so
+    they don't count towards a text's length.
+    """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, texts: pa.Array, vocabulary: np.ndarray,
                  idf: np.ndarray, rate: float):
@@ -89,19 +109,20 @@ class LabelIndex:
         # Examples may be dealt evenly over the labels; votes are weighed back to the true rate.
         share = labels.mean() if len(labels) else 0.5
         self.vote = np.where(labels == 1, rate / max(share, 1e-9), (1 - rate) / max(1 - share, 1e-9))
-        rows, terms, counts = known_terms(texts, vocabulary)
+        rows, terms, counts = in_pieces(texts, lambda piece: known_terms(piece, vocabulary))
         weights = self._weights(rows, terms, counts, len(labels))
+        empty = np.bincount(rows, minlength=len(labels)) == 0
+        sizes = np.bincount(terms, minlength=len(vocabulary))
+        frequent = sizes > FREQUENT * len(labels)
+        self.column = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.matrix = np.zeros((int(frequent.sum()), len(labels)))
+        dense = frequent[terms]
+        self.matrix[self.column[terms[dense]], rows[dense]] = weights[dense]
+        rows, terms, weights = rows[~dense], terms[~dense], weights[~dense]
         order = np.lexsort((rows, terms))
         self.example, self.weight = rows[order], weights[order]
-        n_blocks = -(-len(labels) // BLOCK)
-        cells = terms[order] * n_blocks + self.example // BLOCK
-        self.first = np.searchsorted(cells, np.arange(len(vocabulary) * n_blocks + 1)).reshape(-1)
-        self.largest = np.zeros(len(vocabulary) * n_blocks)
-        np.maximum.at(self.largest, cells, self.weight)
-        self.largest = self.largest.reshape(len(vocabulary), n_blocks)
-        self.n_blocks = n_blocks
-        # Texts without a telling term are as likely as the examples without one.
-        empty = np.bincount(rows, minlength=len(labels)) == 0
+        self.first = np.searchsorted(terms[order], np.arange(len(vocabulary) + 1))
+        # Texts without a known term are as likely as the examples without one.
         votes = self.vote * empty
         self.nothing = float((votes @ labels + rate) / (votes.sum() + 1)) if len(labels) else 0.0
 
@@ -109,24 +130,26 @@ class LabelIndex:
         weights = (1 + np.log(counts)) * self.idf[terms]
         return weights / np.sqrt(np.bincount(rows, weights=weights**2, minlength=n))[rows]
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
+    def _frequent(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+        """What frequent terms add to the cosine of each of ``n`` texts with each example."""
+        dense = self.column[terms] >= 0
+        table = np.zeros((n, len(self.matrix)))
+        table[rows[dense], self.column[terms[dense]]] = weights[dense]
+        return table @ self.matrix
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS, frequent: np.ndarray | None = None) -> list[tuple[float, int]]:
         """The k examples of highest cosine, best first; of equal ones those that stand first."""
-        bounds = weights @ self.largest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[0][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights.tolist(), strict=True):
-                a, b = self.first[term * self.n_blocks + block : term * self.n_blocks + block + 2]
-                scores[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            for i in np.flatnonzero(scores).tolist():
-                entry = (round(float(scores[i]), 9), -(block * BLOCK + i))
-                if len(best) < k:
-                    heapq.heappush(best, entry)
-                elif entry > best[0]:
-                    heapq.heapreplace(best, entry)
-        return [(score, -i) for score, i in sorted(best, reverse=True)]
+        if frequent is None:
+            frequent = self._frequent(np.zeros(len(terms), dtype=int), terms, weights, 1)[0]
+        sizes = self.first[terms + 1] - self.first[terms]
+        places = np.repeat(self.first[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        added = np.bincount(self.example[places], weights=np.repeat(weights, sizes) * self.weight[places], minlength=len(self.labels))
+        scores = frequent + added
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        near = np.flatnonzero((scores >= least - 1e-9) & (scores > 0))
+        rounded = np.round(scores[near], 9)
+        order = np.lexsort((near, -rounded))[:k]
+        return list(zip(rounded[order].tolist(), near[order].tolist(), strict=True))
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Chance of label 1 for each text, and the ids of the three nearest examples."""
@@ -134,15 +157,16 @@ class LabelIndex:
         rows, terms, counts = known_terms(texts, self.vocabulary)
         weights = self._weights(rows, terms, counts, len(texts))
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-        seen: dict[bytes, tuple[float, list[int]]] = {}
-        for row in np.unique(rows).tolist():
-            part = slice(bounds[row], bounds[row + 1])
-            key = terms[part].tobytes() + counts[part].tobytes()
-            if key not in seen:
-                found = self.nearest(terms[part], weights[part])
+        for start in range(0, len(texts), TEXTS):
+            stop = min(start + TEXTS, len(texts))
+            part = slice(bounds[start], bounds[stop])
+            frequent = self._frequent(rows[part] - start, terms[part], weights[part], stop - start)
+            for row in np.unique(rows[part]).tolist():
+                mine = slice(bounds[row], bounds[row + 1])
+                found = self.nearest(terms[mine], weights[mine], frequent=frequent[row - start])
                 examples = np.array([i for _, i in found], dtype=int)
-                near = self.vote[examples] / (1.05 - np.array([s for s, _ in found]))
-                chance = float(near @ self.labels[examples] / near.sum()) if found else self.nothing
-                seen[key] = chance, self.ids[examples[:3]].tolist()
-            scores[row], evidence[row] = seen[key]
+                # A copy of an example outvotes all that are merely similar.
+                near = self.vote[examples] / (1.001 - np.array([s for s, _ in found]))
+                scores[row] = near @ self.labels[examples] / near.sum()
+                evidence[row] = self.ids[examples[:3]].tolist()
         return scores, evidence

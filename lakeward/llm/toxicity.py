@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.labelled import labelled_sample
-from lakeward.llm.nearest_labels import LabelIndex, known_terms, telling_terms
+from lakeward.llm.nearest_labels import LabelIndex, in_pieces, known_terms, telling_terms, text_terms
 from lakeward.llm.text_arrays import quoted, slices, with_text_columns
 
 #: Labelled documents in the index, at most; half of them toxic where there are enough.
 EXAMPLES = 6000
 PREDICT_AT = 0.7
+#: How many times its TF-IDF weight a term counts that goes with the label.
+TELLING = 10.0
 
 
 def document_frequencies(documents: DataFrame, text: str, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -35,8 +37,9 @@ def document_frequencies(documents: DataFrame, text: str, vocabulary: np.ndarray
 
     source = documents.select(F.col(quoted(text)).cast("string").alias("text"))
     counted = source.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    totals = dict(zip(counted["term"], counted["n"], strict=True))
-    return np.array([totals.get(i, 0) for i in range(len(vocabulary))], dtype=float), int(totals.get(-1, 0))
+    totals = np.zeros(len(vocabulary) + 1)  # the number of documents comes last, as term -1
+    totals[counted["term"]] = counted["n"]
+    return totals[:-1], int(totals[-1])
 
 
 def score_toxicity(
@@ -46,15 +49,17 @@ def score_toxicity(
     """Add score (chance of label 1), predicted (1 from PREDICT_AT on) and nearest_ids to every document.
 
     The score is a vote of the nearest examples by TF-IDF cosine, closer ones counting more,
-    weighed back to the labels' true rate. ``nearest_ids`` names the three closest examples as
-    evidence. A text without any telling term (null and empty ones too) gets the rate of such
-    texts among the examples. Without labels every score is 0. Rows stay as they are, repeated
+    weighed back to the labels' true rate. All terms of the examples count, those that go with the
+    label most. ``nearest_ids`` names the three closest examples as evidence. A text that shares
+    no term with them (null and empty ones too) gets the rate of examples without any term. Without labels every score is 0. Rows stay as they are, repeated
     ones too; columns with the names of results are replaced.
     """
     ids, texts, known, rate = labelled_sample(documents, labels, label, examples, key, text, balanced=True)
-    vocabulary = telling_terms(texts, known) if len(set(known)) == 2 else np.zeros(0, dtype=np.uint64)
+    vocabulary = np.unique(in_pieces(texts, text_terms)[1]) if len(set(known)) == 2 else np.zeros(0, dtype=np.uint64)
     frequency, total = document_frequencies(documents, text, vocabulary)
     idf = np.log((total + 1) / (frequency + 1)) + 1
+    if len(vocabulary):
+        idf[np.isin(vocabulary, telling_terms(texts, known))] *= TELLING
     index = LabelIndex(ids, known, texts, vocabulary, idf, rate)
     shared = documents.sparkSession.sparkContext.broadcast(index)
 

@@ -18,6 +18,7 @@ from lakeward.llm.mixing import rake
 from lakeward.llm.nearest_labels import LabelIndex, known_terms, telling_terms
 from lakeward.llm.quality_rules import learn_rules, text_statistics
 from lakeward.llm.text_arrays import flat_bytes
+from lakeward.llm.toxicity import score_toxicity
 from lakeward.llm.url_rules import judge_urls
 from pyspark.sql import functions as F
 
@@ -221,3 +222,14 @@ def test_network_learns_and_nearest_examples_are_exact():
         mine = rows == i
         best = np.sort(table @ table[i])[::-1][:15]
         assert np.allclose([s for s, _ in index.nearest(places[mine], weights[mine])], best[best > 0], atol=1e-6)
+
+
+def test_copy_of_a_toxic_example_with_rare_words_is_found(spark):
+    rng = random.Random(9)  # texts made up for the test
+    docs = [(i, " ".join(rng.choices([f"w{k}" for k in range(80)], k=25) + ["vile"] * (i % 4 == 0))) for i in range(200)]
+    rare = "w1 w2 w3 w4 w5 w6 w7 w8 grobnik w9 w10 w11 w12 smurdle w13"
+    frame = spark.createDataFrame([*docs, (200, rare), (201, rare), (202, "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(201)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in score_toxicity(frame, labels).collect()}
+    assert got[201].predicted == 1 and got[201].nearest_ids[0] == 200
+    assert got[202].predicted == 0
