@@ -15,6 +15,7 @@ from lakeward.llm.language import identify
 from lakeward.llm.line_dedup import remove_repeated_lines
 from lakeward.llm.mixing import mix
 from lakeward.llm.near_duplicates import near_duplicates
+from lakeward.llm.text_arrays import spare_name
 from lakeward.session import materialize
 
 
@@ -35,9 +36,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other, keep the one with the smallest id."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Of documents that are near copies of each other, keep the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by a key of their own, written once so
+    that it stays the same. A row without an id is kept when no copy of it has one.
+    """
+    row = spare_name(docs.columns, "row_key")
+    keyed = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "corpus-rows")
+    groups = near_duplicates(keyed, key=row).join(keyed.select(row, "doc_id"), row)
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row))
+    first = groups.groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return keyed.join(first, row, "left_semi").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
