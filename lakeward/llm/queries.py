@@ -15,6 +15,7 @@ from lakeward.llm.quality import score_quality
 from lakeward.llm.quality_rules import learn_rules, text_statistics, verdict
 from lakeward.llm.toxicity import score_toxicity
 from lakeward.llm.url_rules import judge_urls, url_host
+from lakeward.llm.whitening import whiten
 from lakeward.session import materialize
 
 
@@ -99,3 +100,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document, or line, already has."""
     return remove_repeated_lines(_read(spark, folder, "documents"), keep=["doc_id", "text"])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    white = whiten(_read(spark, folder, "embeddings"), components=16, keep=["vec_id"])
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return white.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
