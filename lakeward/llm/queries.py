@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.decontaminate import decontaminate
+from lakeward.llm.fingerprints import similar_fingerprints
 from lakeward.llm.language import declared_language, identify, page_text
 from lakeward.llm.language_model import score_texts
 from lakeward.llm.line_dedup import remove_repeated_lines
@@ -109,3 +110,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return white.select("vec_id", "n", "deviation", "identity_error", parts).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
     )
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in two bits or fewer."""
+    return similar_fingerprints(_read(spark, folder, "documents"))
