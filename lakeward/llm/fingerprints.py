@@ -32,15 +32,7 @@ def _shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, NOT_SPACE)
     if not len(words.starts):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    kept = np.zeros(len(words.data) + 1, dtype=np.int8)  # words, and one space after each
-    kept[words.starts] += 1
-    kept[words.ends + 1] -= 1
-    kept = np.cumsum(kept, dtype=np.int8)[:-1] > 0
-    spaced = words.data.copy()
-    spaced[words.ends] = 32
-    joined, begins = spaced[kept].tobytes(), np.cumsum(words.ends - words.starts + 1)
-    starts, ends = begins - (words.ends - words.starts + 1), begins - 1
-
+    joined, starts, ends = words.joined()
     counts, after = words.counts, np.repeat(words.firsts[1:], words.counts)
     first = np.arange(len(starts))
     first = first[(after - first >= SHINGLE) | (np.repeat(counts, counts) < SHINGLE) & (first == np.repeat(words.firsts[:-1], counts))]

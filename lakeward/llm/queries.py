@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.llm.collocations import collocations
 from lakeward.llm.decontaminate import decontaminate
 from lakeward.llm.fingerprints import similar_fingerprints
 from lakeward.llm.language import declared_language, identify, page_text
@@ -115,3 +116,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in two bits or fewer."""
     return similar_fingerprints(_read(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(_read(spark, folder, "documents"), top=2000)

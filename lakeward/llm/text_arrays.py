@@ -76,6 +76,17 @@ class Words:
         np.cumsum(_BYTE_CODES[self.data] * _power_table(_BASE, n), out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * _power_table(_INVERSE, n + 1)[self.starts])
 
+    def joined(self) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """All words with one space after each, and where each word starts and ends there."""
+        lengths = self.ends - self.starts
+        after = np.cumsum(lengths + 1)
+        spaced = self.data.copy()
+        spaced[self.ends] = 32
+        inside = np.zeros(len(spaced) + 1, dtype=np.int8)
+        inside[self.starts] += 1
+        inside[self.ends + 1] -= 1
+        return spaced[np.cumsum(inside, dtype=np.int8)[:-1] > 0].tobytes(), after - lengths - 1, after - 1
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes, each text followed by a line break, and where each text starts (and the end)."""
