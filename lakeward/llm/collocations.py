@@ -118,7 +118,7 @@ class _Names:
         first = first[new]
         phrases = [text[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
         self.named.append((found[new], langs.take(pa.array(rows[first])), pa.array(phrases, pa.binary()).cast(pa.string())))
-        self.known = np.union1d(self.known, found[new])
+        self.known = np.sort(np.concatenate([self.known, found[new]]), kind="stable")
 
     def batch(self) -> pa.RecordBatch:
         totals = np.zeros(len(self.known), np.int64)

@@ -78,7 +78,7 @@ def _links(nodes: DataFrame, count: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(shard), batch.column("node").take(pa.array(place))], names=["shard", "node"])
 
     def link(shard: pa.Table) -> pa.Table:
-        points = np.unique(shard.column("node").to_numpy())
+        points = np.sort(shard.column("node").to_numpy())
         labels = groups(points.view(np.uint64), REACH)
         linked = labels != np.arange(len(points))
         return pa.table({"a": points[labels[linked]], "b": points[linked]})
