@@ -24,6 +24,7 @@ from lakeward.plans import gold as G
 from lakeward.plans import layout as L
 from lakeward.plans import profiles as P
 from lakeward.plans import reports as R
+from lakeward.plans import search as Q
 from lakeward.plans import silver as S
 from lakeward.plans import suites as V
 from lakeward.plans import violations as X
@@ -188,6 +189,14 @@ def published_star(spark: SparkSession, folder: str, ctx: RunContext | None = No
     return star(spark, folder, ctx) if store is None else store.read_set("gold", GOLD_TABLES)
 
 
+def stored_star(spark: SparkSession, folder: str, ctx: RunContext | None = None, store: TableStore | None = None) -> TableStore:
+    """The given store, or a fresh one in which the star of the folder's tables is published."""
+    if store is None:
+        c, store = _ctx(ctx), new_store(spark)
+        store.commit(G.stage_star(store, silver_frames(spark, folder, c), c)[0])
+    return store
+
+
 def _star_rows(spark: SparkSession, folder: str, ctx: RunContext | None = None,
                store: TableStore | None = None) -> DataFrame:
     s = published_star(spark, folder, ctx, store)
@@ -205,16 +214,18 @@ def sales_date_range(
     date_column: str = "order_date", lo: dt.date = dt.date(2023, 1, 1), hi: dt.date = dt.date(2023, 3, 31),
     store: TableStore | None = None,
 ) -> DataFrame:
-    """Fact rows in an inclusive date range.
+    """Rows of the published fact in an inclusive date range; only the months it needs are read."""
+    s = stored_star(spark, folder, ctx, store).read_set("gold", GOLD_TABLES, with_layout=True)
+    return R.sales_in_range(s["fact_sales"], date_column, lo, hi)
 
-    With a store, the fact stored by month is read if there is one (only the months asked for),
-    else the published fact. Nothing is written.
-    """
-    if store is not None and store.exists("gold", "fact_sales_by_month"):
-        fact = store.read("gold", "fact_sales_by_month")
-    else:
-        fact = published_star(spark, folder, ctx, store)["fact_sales"]
-    return R.sales_in_range(fact, date_column, lo, hi)
+
+def sales_search(
+    spark: SparkSession, folder: str, ctx: RunContext | None = None,
+    searches: tuple[tuple[str, object], ...] = (("customer_id", 1000000), ("product_number", "DF00-00003"), ("country", "Brazil")),
+    store: TableStore | None = None,
+) -> DataFrame:
+    """All sales of a customer, a product or a group of either, from a small part of the published fact."""
+    return Q.sales_search(stored_star(spark, folder, ctx, store).read_set("gold", GOLD_TABLES, with_layout=True), searches)
 
 
 def category_drilldown(spark: SparkSession, folder: str, ctx: RunContext | None = None,
@@ -523,7 +534,8 @@ def suite_categories(spark, folder, ctx=None, store=None) -> DataFrame:
 
 def suite_gold(spark, folder, ctx=None, store=None) -> DataFrame:
     """Scoreboard of the star schema, stored with the run."""
-    s = star(spark, folder, ctx)
+    c = _ctx(ctx)
+    _, s = G.stage_star(_store(spark, store), silver_frames(spark, folder, c), c)  # stored once, read by every check
     board = V.suite_gold(s["fact_sales"], s["dim_products"], s["dim_customers"])
     return _stored_scoreboard(spark, "suite_gold", board, store)
 
@@ -583,15 +595,20 @@ def approx_monthly_customers(spark: SparkSession, folder: str, ctx: RunContext |
 
 # -- layouts ---------------------------------------------------------------------------------
 
-def silver_join_layout(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+def silver_join_layout(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                       store: TableStore | None = None) -> DataFrame:
     """Customer-side silver tables stored bucketed by join key; the dimension built from them."""
     c = _ctx(ctx)
-    return L.silver_join_layout(spark, silver_frames(spark, folder, c), c)
+    return L.silver_join_layout(_store(spark, store), silver_frames(spark, folder, c), c)
 
 
 def fact_month_layout(spark: SparkSession, folder: str, ctx: RunContext | None = None,
                       store: TableStore | None = None) -> DataFrame:
-    """The fact stored partitioned by order month; one row per stored partition."""
-    s = star(spark, folder, ctx)
-    fact = materialize(s["fact_sales"], "fact")
-    return L.month_partitions(L.write_fact_by_month(_store(spark, store), fact))
+    """A copy of the fact by order month, of the star that ``store`` has published if one is given.
+
+    One row per stored partition.
+    """
+    fact = published_star(spark, folder, ctx, store)["fact_sales"]
+    if store is None:
+        fact = materialize(fact, "fact")
+    return L.month_partitions(L.write_fact_by_month(_store(spark, store), fact, layer=DRAFT))

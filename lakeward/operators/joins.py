@@ -82,6 +82,18 @@ def left_join_spread(
     return tagged.join(live, cond, "left").drop("_sj_dead", "_sj_key", "_sj_live")
 
 
+def left_joins(left: DataFrame, left_col: str, rights: list[tuple[DataFrame, str]]) -> DataFrame:
+    """``left`` LEFT JOINed to several tables, each ON left_col = its own column.
+
+    Rows without a key match nothing. They stay out of the joins, where they would all meet in
+    one task, and are added afterwards.
+    """
+    joined = left.where(F.col(left_col).isNotNull())
+    for right, right_col in rights:
+        joined = joined.join(right, F.col(left_col) == F.col(right_col), "left")
+    return joined.unionByName(left.where(F.col(left_col).isNull()), allowMissingColumns=True)
+
+
 def lookup_key(
     fact: DataFrame,
     fact_col: str,
@@ -89,14 +101,15 @@ def lookup_key(
     dim_col: str,
     key_col: str,
     missing: int = -1,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Left-join a dimension's surrogate key onto ``fact`` by natural key.
 
-    Only the two needed dimension columns are joined. Every matching dimension row
+    Only the needed dimension columns are joined, with those to ``carry`` along. Every matching dimension row
     multiplies the fact row; no match (a NULL natural key never matches) gives ``missing``.
     NULL natural keys are spread over partitions instead of meeting in one.
     """
-    right = dim.select(F.col(dim_col).alias(f"_lk_{dim_col}"), F.col(key_col).alias(f"_lk_{key_col}"))
+    right = dim.select(F.col(dim_col).alias(f"_lk_{dim_col}"), F.col(key_col).alias(f"_lk_{key_col}"), *carry)
     joined = left_join_spread(fact, fact_col, right, f"_lk_{dim_col}")
     return joined.withColumn(
         key_col, F.coalesce(F.col(f"_lk_{key_col}"), F.lit(missing).cast("bigint"))

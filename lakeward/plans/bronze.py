@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.schemas import CRM_TABLES, CSV_SCHEMAS, ERP_TABLES
+from lakeward.schemas import CRM_TABLES, CSV_SCHEMAS, ERP_TABLES, bronze_schema
 from lakeward.session import RunContext
 from lakeward.sources.csv import read_extract, stamp_load
 from lakeward.sources.store import TableStore
@@ -36,7 +36,8 @@ def load_system(store: TableStore, source_dir: str, tables: tuple[str, ...], ctx
     """
     spark = store.spark
     staged = [
-        store.stage("bronze", t, read_bronze_extract(spark, source_dir, t, ctx, multiline)) for t in tables
+        store.stage("bronze", t, read_bronze_extract(spark, source_dir, t, ctx, multiline), schema=bronze_schema(t))
+        for t in tables
     ]
     store.commit(staged)
     return spark.createDataFrame(

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.cleanse import first_valid
-from lakeward.operators.joins import lookup_key
+from lakeward.operators.joins import left_joins, lookup_key
 from lakeward.operators.numbering import dense_keys
 from lakeward.operators.ordering import asc
+from lakeward.plans.fact_layout import GROUP, customer_group, stage_fact
+from lakeward.schemas import DIM_CUSTOMERS, DIM_PRODUCTS
 from lakeward.session import RunContext
 from lakeward.sources.store import TableStore
 
@@ -33,9 +35,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     """Customers left-joined to demographics and locations on cst_key = cid (exact match)."""
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", F.col("gen").alias("_erp_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
-    joined = customers.join(demo, customers["cst_key"] == demo["_demo_cid"], "left").join(
-        loc, customers["cst_key"] == loc["_loc_cid"], "left"
-    )
+    joined = left_joins(customers, "cst_key", [(demo, "_demo_cid"), (loc, "_loc_cid")])
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -94,10 +94,13 @@ def dim_products(products: DataFrame, categories: DataFrame, ctx: RunContext, bu
     )
 
 
-def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, ctx: RunContext) -> DataFrame:
-    """Sales lines with product and customer surrogate keys; -1 where a key does not resolve."""
+def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, ctx: RunContext, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Sales lines with product and customer surrogate keys; -1 where a key does not resolve.
+
+    ``carry`` names further columns of the customer dimension to add at the end.
+    """
     with_product = lookup_key(sales, "sls_prd_key", dim_prod, "product_number", "product_key")
-    with_both = lookup_key(with_product, "sls_cust_id", dim_cust, "customer_id", "customer_key")
+    with_both = lookup_key(with_product, "sls_cust_id", dim_cust, "customer_id", "customer_key", carry=carry)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -110,6 +113,7 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, ctx:
         F.col("sls_price").alias("price"),
         ctx.run_ts_utc().alias("_gold_processed_at"),
         F.lit("CRM").alias("_source_system"),
+        *carry,
     )
 
 
@@ -160,14 +164,12 @@ def stage_star(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
     Returns the staged versions and the staged tables read back.
     """
     dims = build_gold(silver, ctx, buckets)
-    spark = store.spark
-    staged_dc = store.stage("gold", "dim_customers", dims["dim_customers"])
-    staged_dp = store.stage("gold", "dim_products", dims["dim_products"])
-    dc = spark.read.parquet(staged_dc.path)
-    dp = spark.read.parquet(staged_dp.path)
-    staged_fact = store.stage("gold", "fact_sales", fact_sales(silver["crm_sales_details"], dp, dc, ctx))
-    fact = spark.read.parquet(staged_fact.path)
-    return [staged_dc, staged_dp, staged_fact], {"dim_customers": dc, "dim_products": dp, "fact_sales": fact}
+    staged = [store.stage("gold", t, dims[t], schema=s) for t, s in (("dim_customers", DIM_CUSTOMERS), ("dim_products", DIM_PRODUCTS))]
+    dc, dp = (store.open(s) for s in staged)
+    grouped = dc.withColumn(GROUP, customer_group(F.col("country")))
+    fact = fact_sales(silver["crm_sales_details"], dp, grouped, ctx, carry=(GROUP,))
+    staged.append(stage_fact(store, fact, *[s.row_count for s in staged]))
+    return staged, {"dim_customers": dc, "dim_products": dp, "fact_sales": store.open(staged[-1])}
 
 
 def stage_gold(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,

@@ -1,28 +1,28 @@
 """Physical layouts for the access paths the warehouse serves.
 
-- The sales fact is stored partitioned by ``order_month`` and sorted by ``order_date``
-  inside each partition, so a date-range filter reads only the months it needs.
+- A copy of the sales fact, partitioned by ``order_month`` and sorted by ``order_date`` inside
+  each partition, serves scans in date order. (The published fact has a layout of its own.)
 - The three customer-side silver tables are stored bucketed by their join key with the
-  same bucket count, so the customer dimension joins them without reshuffling.
+  same bucket count, so the customer dimension joins them without reshuffling. The store
+  remembers the buckets, also for later sessions.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.cleanse import month_start
 from lakeward.plans import gold as G
-from lakeward.session import RunContext, scratch_path
+from lakeward.schemas import SILVER_SCHEMAS
+from lakeward.session import RunContext
 from lakeward.sources.store import TableStore
 
 MONTH = "order_month"
 
 
-def write_fact_by_month(store: TableStore, fact: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Publish the fact partitioned by order month and return it read back with ``order_month``.
+def write_fact_by_month(store: TableStore, fact: DataFrame, buckets: int | None = None, layer: str = "draft") -> DataFrame:
+    """Store a copy of the fact partitioned by order month; return it read back with ``order_month``.
 
     Rows are range-partitioned on (order_month, order_date, row hash) before the write: each
     task writes a contiguous, sorted slice, and a large month, a busy day and the rows without
@@ -32,8 +32,8 @@ def write_fact_by_month(store: TableStore, fact: DataFrame, buckets: int | None
     laid_out = fact.withColumn(MONTH, month_start("order_date")).repartitionByRange(
         n, F.col(MONTH).asc_nulls_last(), F.col("order_date").asc_nulls_last(), F.xxhash64(*fact.columns)
     ).sortWithinPartitions(F.col(MONTH).asc_nulls_last(), F.col("order_date").asc_nulls_last())
-    store.write("gold", "fact_sales_by_month", laid_out, partition_by=[MONTH])
-    return store.read("gold", "fact_sales_by_month")
+    store.write(layer, "fact_sales_by_month", laid_out, partition_by=[MONTH])
+    return store.read(layer, "fact_sales_by_month")
 
 
 def month_partitions(stored: DataFrame) -> DataFrame:
@@ -44,36 +44,23 @@ def month_partitions(stored: DataFrame) -> DataFrame:
     )
 
 
-def write_bucketed(spark: SparkSession, df: DataFrame, table: str, key: str, buckets: int, root: str, then: tuple[str, ...] = ()) -> DataFrame:
-    """Store ``df`` as a table bucketed by ``key``, sorted by it and ``then``; return the table read back.
+#: Join key of each customer-side silver table.
+JOIN_KEYS = {"crm_cust_info": "cst_key", "erp_cust_az12": "cid", "erp_loc_a101": "cid"}
 
-    Rows are dealt out by bucket first, so a bucket is one file.
 
-    The table is registered in the session catalog under a unique name with its files
-    under ``root``, so its bucket layout is known to the planner of later joins.
-    """
-    name = f"{table}_{uuid.uuid4().hex[:12]}"
-    (
-        df.repartition(buckets, key).write.bucketBy(buckets, key)
-        .sortBy(key, *then)
-        .option("path", f"{root}/{name}")
-        .format("parquet")
-        .saveAsTable(name)
-    )
-    return spark.table(name)
+def store_join_layout(store: TableStore, silver: dict[str, DataFrame], buckets: int | None = None) -> dict[str, DataFrame]:
+    """Publish the customer-side silver tables in equal buckets of their join key; return them read back.
 
+    Their left joins on cst_key = cid then read matching buckets side by side, without an
+    exchange, in this session and in any other that reads them from the store.
+    """
+    n = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = [store.stage("silver", t, silver[t], schema=SILVER_SCHEMAS[t], buckets=(key, n)) for t, key in JOIN_KEYS.items()]
+    store.commit(staged)
+    return {s.table: store.open(s) for s in staged}
 
-def silver_join_layout(
-    spark: SparkSession, silver: dict[str, DataFrame], ctx: RunContext, buckets: int | None = None,
-) -> DataFrame:
-    """Store customers by cst_key and the two ERP tables by cid in equal buckets; build the dimension.
 
-    The dimension's two left joins on cst_key = cid then read matching buckets side by
-    side: the plan has no exchange before either join.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    root = scratch_path(spark, "silver-layout")
-    cust = write_bucketed(spark, silver["crm_cust_info"], "silver_crm_cust_info", "cst_key", n, root, then=("cst_id",))
-    demo = write_bucketed(spark, silver["erp_cust_az12"], "silver_erp_cust_az12", "cid", n, root)
-    loc = write_bucketed(spark, silver["erp_loc_a101"], "silver_erp_loc_a101", "cid", n, root)
-    return G.dim_customers(cust, demo, loc, ctx)
+def silver_join_layout(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext, buckets: int | None = None) -> DataFrame:
+    """The customer dimension, built from silver tables that are stored by their join keys."""
+    stored = store_join_layout(store, silver, buckets)
+    return G.dim_customers(stored["crm_cust_info"], stored["erp_cust_az12"], stored["erp_loc_a101"], ctx)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.cleanse import month_start, valid_int_date
-from lakeward.operators.joins import left_join_spread
+from lakeward.operators.joins import left_join_spread, left_joins
 from lakeward.plans.gold import VALID_GENDERS
 from lakeward.session import materialize
 
@@ -126,8 +126,8 @@ def top_customers(fact: DataFrame, dim_cust: DataFrame, k: int) -> DataFrame:
     """Customers ranked by total sales, keeping every customer ranked k or better (ties kept).
 
     The rank is taken over one row per customer after a partially aggregated group-by.
-    The k-th largest total is found first, which takes k rows from each task; only customers
-    that reach it are ranked, so for any k the rank never sees the others.
+    The k-th largest total is found first, which takes k rows from each task. At most k different
+    totals reach it; these are ranked, and each customer takes the rank of their total.
     """
     totals = (
         fact.where(F.col("customer_key") != -1)
@@ -137,9 +137,11 @@ def top_customers(fact: DataFrame, dim_cust: DataFrame, k: int) -> DataFrame:
     totals = materialize(totals, "customer-totals")
     cut = totals.select("sales_amount_total").orderBy(F.col("sales_amount_total").desc()).limit(k)
     least = cut.agg(F.min("sales_amount_total")).first()[0]
-    ranked = totals.where(F.col("sales_amount_total") >= F.lit(least)).withColumn(
-        "sales_rank", F.rank().over(Window.orderBy(F.col("sales_amount_total").desc()))
-    ).where(F.col("sales_rank") <= k)
+    reached = totals.where(F.col("sales_amount_total") >= F.lit(least))
+    better = Window.orderBy(F.col("sales_amount_total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = reached.groupBy("sales_amount_total").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("sales_amount_total").alias("_total"), (F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).alias("sales_rank"))
+    ranked = reached.join(ranks, reached["sales_amount_total"] == ranks["_total"])
     attrs = dim_cust.select(F.col("customer_key").alias("_ck"), "customer_id", "country")
     joined = ranked.join(attrs, ranked["customer_key"] == attrs["_ck"], "left")
     return joined.select(
@@ -341,9 +343,7 @@ def gender_source_breakdown(customers: DataFrame, demographics: DataFrame, locat
     """
     demo = demographics.select(F.col("cid").alias("_demo_cid"), F.col("gen").alias("_erp_gen"))
     loc = locations.select(F.col("cid").alias("_loc_cid"))
-    rows = customers.join(demo, customers["cst_key"] == demo["_demo_cid"], "left").join(
-        loc, customers["cst_key"] == loc["_loc_cid"], "left"
-    )
+    rows = left_joins(customers, "cst_key", [(demo, "_demo_cid"), (loc, "_loc_cid")])
     crm_ok = F.col("cst_gndr").isin(VALID_GENDERS)
     erp_ok = F.col("_erp_gen").isin(VALID_GENDERS)
     src = F.when(crm_ok, "crm").when(erp_ok, "erp").otherwise("none")
@@ -369,21 +369,17 @@ def product_line_margin(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """Per product line and order month: revenue, cost of goods (quantity x current unit cost) and margin.
 
     Lines whose product did not resolve (key -1) form the product line NULL; their cost is
-    unknown, so only their revenue is counted. Lines without an order date are left out.
+    unknown, so only their revenue is counted. Lines without an order date are left out. Lines are
+    totalled per product and month before they meet the dimension.
     """
+    per_product = fact.where(F.col("order_date").isNotNull()).groupBy("product_key", month_start("order_date").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"), _sum0("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
     prod = dim_prod.select(F.col("product_key").alias("_pk"), "product_line", "cost")
-    rows = fact.where(F.col("order_date").isNotNull()).join(
-        prod, fact["product_key"] == prod["_pk"], "left"
-    ).select(
-        "product_line",
-        month_start("order_date").alias("order_month"),
-        "sales_amount",
-        (F.col("quantity").cast("bigint") * F.col("cost").cast("bigint")).alias("_cost"),
-    )
+    rows = per_product.join(prod, per_product["product_key"] == prod["_pk"], "left")
     out = rows.groupBy("product_line", "order_month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        _sum0("sales_amount").alias("sales_amount_total"),
-        F.coalesce(F.sum("_cost"), F.lit(0)).cast("bigint").alias("cost_total"),
+        F.sum("lines").alias("lines"),
+        F.sum("sales").cast("bigint").alias("sales_amount_total"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("cost")), F.lit(0)).cast("bigint").alias("cost_total"),
     )
     return out.withColumn("margin", (F.col("sales_amount_total") - F.col("cost_total")).cast("bigint"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeward.functions import cleanse as C
 from lakeward.operators.ordering import SortKey, asc, desc
 from lakeward.operators.versions import end_dates_from_next_start, latest_per_key, superseded_versions
+from lakeward.schemas import SILVER_SCHEMAS
 from lakeward.session import RunContext
 from lakeward.sources.store import TableStore
 
@@ -225,7 +226,8 @@ def stage_table(store: TableStore, table: str, bronze: DataFrame, ctx: RunContex
         rows_read, rejected = source_counts(table, bronze)
         if table in GATED and rows_read == 0:
             raise EmptySourceError(f"source table {table} is empty; previous silver table kept")
-    staged = store.stage("silver", table, SILVER_BUILDERS[table](bronze, ctx))
+    staged = store.stage("silver", table, SILVER_BUILDERS[table](bronze, ctx), schema=SILVER_SCHEMAS[table],
+                         defaults={"_silver_loaded_at": ctx.run_ts_ntz()})
     if table not in rejected_rows():
         # One output row per input row: the observed write count is the read count.
         rows_read, rejected = staged.row_count, 0

@@ -104,6 +104,15 @@ SILVER_CATEGORIES = columns(
     "id STRING, cat STRING, subcat STRING, maintenance STRING, " + SILVER_AUDIT
 )
 
+SILVER_SCHEMAS: dict[str, StructType] = {
+    "crm_cust_info": SILVER_CUSTOMERS,
+    "crm_prd_info": SILVER_PRODUCTS,
+    "crm_sales_details": SILVER_SALES,
+    "erp_cust_az12": SILVER_DEMOGRAPHICS,
+    "erp_loc_a101": SILVER_LOCATIONS,
+    "erp_px_cat_g1v2": SILVER_CATEGORIES,
+}
+
 DIM_CUSTOMERS = columns(
     "customer_key BIGINT, customer_id BIGINT, customer_number STRING, first_name STRING, "
     "last_name STRING, country STRING, marital_status STRING, gender STRING, birth_date DATE, "

@@ -9,7 +9,6 @@ from lakeward.plans import gold as G
 from lakeward.plans import layout as L
 from lakeward.plans import reports as R
 from lakeward.plans import silver as S
-from lakeward.session import scratch_path
 from lakeward.sources.tables import read_source
 
 
@@ -33,20 +32,21 @@ def test_date_range_prunes_month_partitions(spark, data_dir):
     assert "order_month" in plan.split("PartitionFilters:")[1].split("]")[0]
 
 
-def test_bucketed_silver_joins_without_exchange(spark, data_dir):
-    silver = jobs.silver_frames(spark, str(data_dir / "sf0.001"))
-    root = scratch_path(spark, "buckets")
-    c = L.write_bucketed(spark, silver["crm_cust_info"], "c", "cst_key", 4, root)
-    d = L.write_bucketed(spark, silver["erp_cust_az12"], "d", "cid", 4, root)
-    loc = L.write_bucketed(spark, silver["erp_loc_a101"], "l", "cid", 4, root)
+def test_bucketed_silver_joins_without_exchange_in_later_sessions_too(spark, data_dir):
+    store = jobs.new_store(spark)
+    L.store_join_layout(store, jobs.silver_frames(spark, str(data_dir / "sf0.001")), 4)
+    rows = store.read("silver", "crm_cust_info").count()
+    for name in [t.name for t in spark.catalog.listTables() if t.name.startswith("silver_")]:
+        spark.sql(f"DROP TABLE {name}")  # a new session knows no tables; their files stay
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = G.customer_rows(c, d, loc)._jdf.queryExecution().sparkPlan().toString()
+        customers = G.customer_rows(*[store.read("silver", t) for t in L.JOIN_KEYS])
+        plan = customers._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "SortMergeJoin" in plan
-    assert "Exchange" not in plan
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert store.read("silver", "crm_cust_info").count() == rows > 0
 
 
 def test_no_python_evaluation_in_star_queries(spark, data_dir):
