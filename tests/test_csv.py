@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeward.plans.bronze import load_crm
 from lakeward.schemas import columns
@@ -67,3 +71,37 @@ def test_bronze_load_is_all_or_nothing(spark):
     assert store.read("bronze", "crm_cust_info").count() == 1
     loaded = store.read("bronze", "crm_cust_info").first()
     assert loaded._bronze_loaded_at == dt.datetime(2025, 1, 1)
+
+
+@pytest.fixture
+def small_pieces(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("seed, newline", [(0, "\n"), (1, "\r\n"), (2, "\n")])
+def test_files_with_line_breaks_are_cut_anywhere(spark, small_pieces, seed, newline):
+    rng = random.Random(seed)
+    bits = ["x", "é", '"', ",", "\n", "\r\n", " ", "漢字"]
+    names = ["".join(rng.choices(bits, [9, 1, 1, 1, 1 + seed, 1, 2, 1], k=rng.choice([0, 5, 30, 2500 if i % 40 == 0 else 9]))) for i in range(300)]
+    out = io.StringIO()
+    writer = csv.writer(out, quoting=csv.QUOTE_MINIMAL, lineterminator=newline)
+    writer.writerows([["a", "b", "c", "d"], *([i, name or "-", "", "2024-01-01"] for i, name in enumerate(names))])
+    folder = Path(scratch_path(spark, "csvtest").removeprefix("file:"))
+    folder.mkdir(parents=True)
+    for part in range(2):  # each file has a header of its own
+        (folder / f"{part}.csv").write_bytes(out.getvalue().encode())
+    found = read_extract(spark, str(folder), SCHEMA)
+    assert found.select(F.spark_partition_id()).distinct().count() > 10
+    expected = [(i, name or "-", None, dt.date(2024, 1, 1)) for i, name in enumerate(names)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected * 2)
+
+
+def test_extract_without_line_breaks_is_read_by_several_tasks(spark, small_pieces):
+    path = _write(spark, "a,b,c,d\n" + "".join(f"{i},x,,\n" for i in range(900)))
+    for multiline in (False, True):
+        found = read_extract(spark, path, SCHEMA, multiline)
+        assert found.select(F.spark_partition_id()).distinct().count() > 1 and found.count() == 900

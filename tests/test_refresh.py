@@ -13,7 +13,6 @@ from lakeward import jobs
 from lakeward.plans.gold import GOLD_TABLES
 from lakeward.plans.migrations import add_column
 from lakeward.plans.refresh import add_loads, refresh_gold, refresh_silver, row_changes, weekly_refresh
-from lakeward.sources.csv import read_extract
 from lakeward.sources.tables import read_source, read_sources
 
 
@@ -76,16 +75,3 @@ def test_source_file_without_a_declared_column_is_refused(spark, data_dir):
     read_source(spark, str(data_dir / "sf0.001"), "crm_cust_info").drop("cst_gndr").write.parquet(f"{folder}/crm_cust_info.parquet")
     with pytest.raises(ValueError, match="cst_gndr"):
         read_source(spark, folder, "crm_cust_info")
-
-
-def test_extract_without_line_breaks_is_read_by_several_tasks(spark):
-    path = f"{jobs.new_store(spark).root}/numbers.csv"
-    spark.range(5000).coalesce(1).write.option("header", True).csv(path)
-    schema = spark.range(1).schema
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    try:
-        split, whole = (read_extract(spark, path, schema, multiline=m) for m in (False, True))
-        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (split, whole)]
-        assert tasks[0] > 1 == tasks[1] and split.count() == whole.count() == 5000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
