@@ -16,18 +16,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators.joins import lookup_key
+from lakeward.operators.joins import lookup_key, not_in
 from lakeward.operators.profiling import approx_key_health
 from lakeward.operators.sketches import heavy_hitters
 from lakeward.plans import customers_and_baskets as B
 from lakeward.plans import gold as G
 from lakeward.plans import layout as L
+from lakeward.plans import loads as W
 from lakeward.plans import profiles as P
 from lakeward.plans import reports as R
 from lakeward.plans import search as Q
 from lakeward.plans import silver as S
 from lakeward.plans import suites as V
 from lakeward.plans import violations as X
+from lakeward.schemas import CRM_TABLES
 from lakeward.session import RunContext, materialize, scratch_path
 from lakeward.sources.store import TableStore
 from lakeward.sources.tables import read_source, read_sources
@@ -386,6 +388,11 @@ def repeat_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return R.repeat_deliveries(read_source(spark, folder, "crm_sales_details"))
 
 
+def load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly loads that are missing, cut short, doubled or full of NULLs, measured against those before."""
+    return W.load_anomalies(read_sources(spark, folder, CRM_TABLES + ("erp_cust_az12", "erp_loc_a101")))
+
+
 def late_sales_audit(spark: SparkSession, folder: str, late_days: int = 14) -> DataFrame:
     """Per weekly load, lines arriving more than ``late_days`` after their order date."""
     return R.late_sales_audit(read_source(spark, folder, "crm_sales_details"), late_days)
@@ -476,6 +483,12 @@ def int_date_audit(spark: SparkSession, folder: str) -> DataFrame:
     return P.int_date_audit(read_source(spark, folder, "crm_sales_details"))
 
 
+def products_without_category(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
+    """Cleaned products whose category id is not among the categories (NOT IN rules)."""
+    b = read_sources(spark, folder, ("crm_prd_info", "erp_px_cat_g1v2"))
+    return not_in(S.clean_products(b["crm_prd_info"], _ctx(ctx)), "cat_id", b["erp_px_cat_g1v2"], "id")
+
+
 def orphan_rows(spark: SparkSession, folder: str, ctx: RunContext | None = None) -> DataFrame:
     """Raw sales lines whose product number is not among cleaned products (NOT IN rules)."""
     c = _ctx(ctx)
