@@ -20,6 +20,7 @@ from lakeward.operators.joins import lookup_key, not_in
 from lakeward.operators.profiling import approx_key_health
 from lakeward.operators.sketches import heavy_hitters
 from lakeward.plans import customers_and_baskets as B
+from lakeward.plans import demand as D
 from lakeward.plans import gold as G
 from lakeward.plans import layout as L
 from lakeward.plans import loads as W
@@ -341,6 +342,12 @@ def customer_match_recovery(spark: SparkSession, folder: str, ctx: RunContext |
     return found[0].unionByName(found[1])
 
 
+def demand_forecast(spark: SparkSession, folder: str, ctx: RunContext | None = None,
+                    start: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Units of each product that will be ordered in each of the three months from ``start`` on."""
+    return D.demand_forecast(S.clean_sales(read_source(spark, folder, "crm_sales_details"), _ctx(ctx)), start)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Products that customers buy in the same order, and how much more often than chance."""
     return B.products_bought_together(read_source(spark, folder, "crm_sales_details"))

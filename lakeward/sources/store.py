@@ -151,6 +151,27 @@ class TableStore:
         total = None if current.row_count is None else current.row_count + new.row_count
         return replace(current, row_count=total, added_paths=(*current.added_paths, new.path))
 
+    def stage_replacement(self, layer: str, table: str, gone: Column, rows: DataFrame) -> Staged:
+        """Put ``rows`` in place of the stored rows for which ``gone`` holds, unpublished.
+
+        Only files with such rows are written anew, without them; the version shares all others with
+        the current one. Tables with a layout of their own are not for this.
+        """
+        current = self.current(layer, table)
+        if current.layout_columns or current.bucket_column:
+            raise ValueError(f"{layer}.{table} has a layout that new rows would not follow")
+        stored, gone = self.open(current), F.coalesce(gone, F.lit(False))
+        files = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.bool_or(gone).alias("touched")).collect()
+        touched = sorted(f.file for f in files if f.touched)
+        kept = tuple(sorted(f.file for f in files if not f.touched))
+        rows = rows.select(*stored.columns)
+        if touched:
+            first, *others = touched
+            rows = self.open(replace(current, path=first, added_paths=tuple(others))).where(~gone).unionByName(rows)
+        new = self.stage(layer, table, rows)
+        count = self.open(replace(current, path=new.path, added_paths=kept)).count()  # from the files' footers
+        return replace(current, path=new.path, added_paths=kept, row_count=count)
+
     def add_column(self, layer: str, table: str, column: str, dtype: DataType) -> None:
         """Publish the same files under a schema with one more, nullable column; stored rows read NULL."""
         current = self.current(layer, table)

@@ -12,7 +12,8 @@ from pyspark.sql.types import StringType
 from lakeward import jobs
 from lakeward.plans.gold import GOLD_TABLES
 from lakeward.plans.migrations import add_column
-from lakeward.plans.refresh import add_loads, refresh_gold, refresh_silver, row_changes, weekly_refresh
+from lakeward.plans.refresh import add_loads, refresh_gold, refresh_silver, replace_load, row_changes, weekly_refresh
+from lakeward.schemas import columns
 from lakeward.sources.tables import read_source, read_sources
 
 
@@ -75,3 +76,57 @@ def test_source_file_without_a_declared_column_is_refused(spark, data_dir):
     read_source(spark, str(data_dir / "sf0.001"), "crm_cust_info").drop("cst_gndr").write.parquet(f"{folder}/crm_cust_info.parquet")
     with pytest.raises(ValueError, match="cst_gndr"):
         read_source(spark, folder, "crm_cust_info")
+
+
+def test_replaced_load_leaves_other_files_alone(spark):
+    store = jobs.new_store(spark)
+    loads = [spark.createDataFrame([(d, f"a{d}"), (d, None)], "day INT, x STRING") for d in (1, 2, 2, 3)]
+    for rows in loads:
+        store.commit([store.stage_rows("bronze", "t", rows.coalesce(1))])
+    before = set(_files(store))
+    store.commit([store.stage_replacement("bronze", "t", F.col("day") == 2, loads[1])])
+    assert before < set(_files(store)) and store.current("bronze", "t").row_count == 6
+    assert sorted(map(repr, store.read("bronze", "t").collect())) == sorted(repr(r) for rows in (*loads[:2], loads[3]) for r in rows.collect())
+    store.commit([store.stage_replacement("bronze", "t", F.col("day") == 9, loads[0].limit(0))])
+    assert store.read("bronze", "t").count() == 6
+
+
+def test_corrected_load_brings_back_the_star(spark, data_dir):
+    bronze = read_sources(spark, str(data_dir / "sf0.001"))
+    day = dt.date(2024, 3, 4)
+    loaded = F.to_date("_bronze_loaded_at") == F.lit(day)
+    store = jobs.new_store(spark)
+    store.commit([store.stage("bronze", t, rows.unionByName(rows.where(loaded))) for t, rows in bronze.items()])
+    refresh_silver(store, jobs.FIXED_RUN)
+    doubled = bronze["crm_sales_details"].where(loaded).count()
+    for extra in (doubled, 0):
+        report = {(r.layer, r.table_name): r for r in replace_load(store, day, bronze, jobs.FIXED_RUN).collect()}
+        lines = report["bronze", "crm_sales_details"]
+        assert doubled > 0 and lines.rows_before - lines.rows_after == extra and all(r.published for r in report.values())
+    for table, rows in bronze.items():
+        assert tuple(row_changes(rows, store.read("bronze", table)).first())[2:] == (0, 0)
+    fact = store.read_set("gold", GOLD_TABLES)["fact_sales"]
+    assert sorted(map(repr, fact.collect())) == sorted(map(repr, jobs.gold_layer(spark, str(data_dir / "sf0.001")).collect()))
+
+
+def test_schema_is_enforced_when_staging(spark):
+    store, schema = jobs.new_store(spark), columns("id BIGINT, note STRING, day DATE")
+    staged = store.stage("silver", "t", spark.createDataFrame([(dt.date(2024, 1, 1), 1)], "day DATE, id BIGINT"), schema=schema, defaults={"note": F.lit("none")})
+    assert [tuple(r) for r in store.open(staged).collect()] == [(1, "none", dt.date(2024, 1, 1))]
+    for wrong in ("id INT, note STRING, day DATE", "id BIGINT, other STRING"):
+        with pytest.raises(ValueError):
+            store.stage("silver", "t", spark.createDataFrame([], wrong), schema=schema)
+
+
+def test_load_metrics_count_what_was_read_kept_and_rejected(spark, data_dir):
+    folder = jobs.new_store(spark).root
+    for table, rows in read_sources(spark, str(data_dir / "sf0.001")).items():
+        key = {"crm_cust_info": "cst_id", "crm_prd_info": "prd_id"}.get(table)
+        rows = rows.where(F.col(key).isNotNull()) if key else rows
+        rows = rows.where(F.length(F.trim("prd_key")) >= 7) if key == "prd_id" else rows
+        some = rows.dropDuplicates([key]).limit(4) if key else rows.limit(4)  # four good rows each
+        if key:
+            some = some.unionByName(some.limit(2).withColumn(key, F.lit(None).cast("bigint")))  # and two without an id
+        some.write.parquet(f"{folder}/{table}.parquet")
+    found = {r.table_name: (r.rows_read, r.rows_inserted, r.rows_rejected, r.warned) for r in jobs.load_metrics(spark, folder).collect()}
+    assert found == {t: (6, 4, 2, True) if t in ("crm_cust_info", "crm_prd_info") else (4, 4, 0, False) for t in found} and len(found) == 6
