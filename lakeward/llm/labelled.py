@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.text_arrays import quoted
 
-#: Longer texts are left out of samples (never out of what is scored).
+#: Of a longer text, a sample holds this many equally long parts from all over it (scores cover all of it).
 MAX_SAMPLE_BYTES = 16_384
+PARTS, PART_CHARS = 8, 1024
+
+
+def _excerpt(text: Column) -> Column:
+    start = lambda i: F.floor((F.length(text) - PART_CHARS) * i / (PARTS - 1)).cast("int") + 1
+    parts = [F.substring(text, start(i), F.lit(PART_CHARS)) for i in range(PARTS)]
+    return F.when(F.octet_length(text) <= MAX_SAMPLE_BYTES, text).otherwise(F.concat(*parts))
 
 
 def labelled_sample(
@@ -36,8 +43,8 @@ def labelled_sample(
         chosen = known.orderBy(order, "id").limit(size)
     texts = documents.select(F.col(quoted(key)).alias("id"), F.col(quoted(text)).cast("string").alias("text"))
     found = (
-        texts.where("text is not null").where(F.octet_length("text") <= MAX_SAMPLE_BYTES)
-        .join(F.broadcast(chosen), "id")  # at most `size` rows
+        texts.where("text is not null").join(F.broadcast(chosen), "id")  # at most `size` rows
+        .withColumn("text", _excerpt(F.col("text")))
         .toArrow()
     )
     ids = np.array(found["id"].to_pylist())

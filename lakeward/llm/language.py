@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.text_arrays import flat_bytes, quoted, slices, spare_name, with_text_columns
 from lakeward.session import materialize
 
-#: A language needs this share of the declared rows to be learned, so there are at most 100.
-MIN_SHARE = 0.01
+#: So many languages, those that most rows declare, have their trigrams learned.
+MOST_LANGUAGES = 100
 #: How often markup names the right language.
 DECLARED_RIGHT = 0.9
 #: Rows that a wider level (all, domain) counts for in the prior of a narrower one (domain, host).
@@ -68,8 +68,8 @@ def trigram_model(frame: DataFrame, text: str, declared: Column) -> tuple[list[s
     """
     tagged = frame.select(language_tag(declared).alias("tag"), F.col(quoted(text)).cast("string").alias("text")).where("tag is not null")
     sizes = tagged.groupBy("tag").count()
-    least = (sizes.agg(F.sum("count")).first()[0] or 0) * MIN_SHARE
-    languages = sorted(r["tag"] for r in sizes.where(F.col("count") >= least).collect())
+    most = sizes.orderBy(F.desc("count"), "tag").limit(MOST_LANGUAGES)
+    languages = sorted(r["tag"] for r in most.collect())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), GRAMS), dtype=np.int64)
@@ -105,7 +105,8 @@ def identify(
     may be null in any row. ``keep`` lists the columns to return (default: all); columns with
     the names of results are replaced. A text without letters (null and empty ones too) gets
     ``und`` with probability 0. A row is accepted when its language is not ``und`` and its
-    probability is ``least`` or more. Repeated rows stay.
+    probability is ``least`` or more. A text that is in none of the learned languages but declares
+    another one is taken to be in that. Repeated rows stay.
     """
     declared = F.lit(None).cast("string") if declared is None else declared
     host = F.lit(None).cast("string") if host is None else host
@@ -190,6 +191,8 @@ def identify(
     share = 1 / reduce(lambda a, b: a + b, [F.exp(posteriors[i] - top) for i in range(len(names))])
     language = F.when(n_grams > 0, F.element_at(F.array(*[F.lit(x) for x in names]), best(posteriors))).otherwise(UNDETERMINED)
     chance = F.when(n_grams > 0, share).otherwise(0.0)
+    rare = (n_grams > 0) & (language == UNDETERMINED) & tag.isNotNull() & ~tag.isin(languages)  # has no trigrams to go by
+    language, chance = F.when(rare, tag).otherwise(language), F.when(rare, share * DECLARED_RIGHT).otherwise(chance)
     return (
         scored.join(per_host, site == F.col(spare["prior_host"]), "left")
         .withColumn(inner_all, F.array(*[posterior(i) for i in range(len(names))]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeward.llm.text_arrays import quoted, spare_name
 from lakeward.session import materialize
 
-#: Shorter lines are never removed: they repeat by chance.
+#: Shorter lines stay unless a caller asks for less: they repeat by chance.
 MIN_CHARS = 20
 #: Keys that more lines share are split further instead of joined.
 CROWDED = 60
@@ -67,10 +67,10 @@ def _later_by_character(lines: DataFrame) -> DataFrame:
     return swapped.unionAll(added.select(F.when(F.col("born") < F.col("born_b"), F.col("id_b")).otherwise(F.col("id")).alias("id"))).distinct()
 
 
-def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "doc_id", keep: list[str] | None = None, min_chars: int | None = None) -> DataFrame:
     """Cut repeated lines from the texts and add n_lines and n_lines_removed.
 
-    Lines end at line feeds. A line of MIN_CHARS characters or more goes when an earlier line
+    Lines end at line feeds. A line of ``min_chars`` characters or more (MIN_CHARS by default) goes when an earlier line
     equals it or is one edit away; earlier means a smaller key, then an earlier place in the
     text. Rows that agree in key and text are treated alike. Null texts stay null and have no
     lines. Columns with the names of results are replaced.
@@ -81,7 +81,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     hashed = F.xxhash64(body)
     lines = (
         documents.select(doc.alias("doc"), hashed.alias("hash"), F.posexplode(F.split(body, "\n")).alias("place", "line"))
-        .withColumn("length", F.length("line")).where(F.col("length") >= MIN_CHARS)
+        .withColumn("length", F.length("line")).where(F.col("length") >= max(MIN_CHARS if min_chars is None else min_chars, 1))
         .withColumn("id", F.unhex(F.md5("line")))
     )
     born = F.struct("doc", "hash", "place")

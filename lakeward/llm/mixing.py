@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.text_arrays import NOT_SPACE, quoted, spare_name, split_words, with_text_columns
 from lakeward.session import materialize
 
-#: Groups under this share of the tokens are pooled as OTHER, so a grouping has at most 100 more.
-MIN_SHARE = 0.01
+#: So many groups of a grouping, the largest, have a share of their own; any more are pooled as OTHER.
+MOST_GROUPS = 10_000
 OTHER, MISSING = "(other)", "(none)"
 ROUNDS = 200
 
@@ -62,8 +62,8 @@ def mix(
     ``groupings`` names the marginals and how a document's group is found, from any column but
     the text, and from n_tokens and topic (note, table, list or prose); null is a group of its own. ``targets`` may give shares by group for some of them; a grouping without targets
     gets its observed shares to the power ``temper`` names for it: 1 (the default) keeps them, 0
-    makes all groups equal. Groups that ``targets`` doesn't name share
-    what is left, as one. ``mix_weight`` is target tokens per token. Probabilities are weights
+    makes all groups equal. Groups that ``targets`` doesn't name, and those beyond the MOST_GROUPS
+    largest, share what is left, as one. ``mix_weight`` is target tokens per token. Probabilities are weights
     over the largest weight, so none is above 1 and expected shares meet the targets. Sampling
     depends on id and ``seed`` alone; rows with the same id draw the same number. A document
     without words has no tokens and takes the probability of its cell, 0 in a cell without any.
@@ -83,8 +83,8 @@ def mix(
     for i, name in enumerate(names):
         shares = cells.groupBy(f"g{i}").agg((F.sum("tokens") / max(total, 1)).alias("share"))
         given = (targets or {}).get(name)
-        chosen = F.col(f"g{i}").isin(list(given)) if given is not None else F.col("share") >= MIN_SHARE
-        found = {r[0]: r[1] for r in shares.where(chosen).collect()}
+        chosen = shares.orderBy(F.desc("share"), f"g{i}").limit(MOST_GROUPS) if given is None else shares.where(F.col(f"g{i}").isin(list(given)))
+        found = {r[0]: r[1] for r in chosen.collect()}
         rest = max(1 - sum(found.values()), 0.0)
         power = (temper or {}).get(name, 1.0)
         if given is None:
@@ -102,7 +102,7 @@ def mix(
     schema = ", ".join(f"cell_{i} string" for i in range(len(names))) + ", cell_weight double"
     fitted = documents.sparkSession.createDataFrame([(*[g[i] for g, i in zip(groups, p, strict=True)], float(weights[p])) for p in filled], schema)
     spare = {c: spare_name([*documents.columns, *inner.values()], c) for c in fitted.columns}
-    fitted = F.broadcast(fitted.withColumnsRenamed(spare))  # bounded by MIN_SHARE and the targets given
+    fitted = F.broadcast(fitted.withColumnsRenamed(spare))  # bounded by MOST_GROUPS and the targets given
     mine = [F.when(F.col(inner[n]).isin(g), F.col(inner[n])).otherwise(OTHER) for n, g in zip(names, groups, strict=True)]
     match = [mine[i] == F.col(spare[f"cell_{i}"]) for i in range(len(names))]
     weight = F.coalesce(F.col(spare["cell_weight"]), F.lit(0.0))
