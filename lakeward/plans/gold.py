@@ -168,7 +168,7 @@ def stage_star(store: TableStore, silver: dict[str, DataFrame], ctx: RunContext,
     dc, dp = (store.open(s) for s in staged)
     grouped = dc.withColumn(GROUP, customer_group(F.col("country")))
     fact = fact_sales(silver["crm_sales_details"], dp, grouped, ctx, carry=(GROUP,))
-    staged.append(stage_fact(store, fact, *[s.row_count for s in staged]))
+    staged.append(stage_fact(store, fact, *[s.row_count for s in staged], lines=silver["crm_sales_details"].count()))
     return staged, {"dim_customers": dc, "dim_products": dp, "fact_sales": store.open(staged[-1])}
 
 
