@@ -29,8 +29,8 @@ PHRASE_WORD = ~PIECE_END & ~np.isin(np.arange(256), [32, 9])
 #: One text in so many is in the sample, where a phrase is proposed if it occurs twice.
 SAMPLED, PROPOSED = 16, 2
 BITMAP_BITS = 26
-#: Phrases that a task holds before it hands on their counts.
-HELD = 1 << 22
+#: Phrases that a task holds before it hands on their counts, and bytes of text that it scans at once.
+HELD, SCANNED = 1 << 21, 1 << 20
 _EXTEND = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -85,7 +85,7 @@ def _frequent(texts: DataFrame, longest: int, least: int, proposed: np.ndarray |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [np.zeros(0, np.uint64)], 0
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SCANNED):
                 for length, fits, keys in _phrases(piece, longest)[1]:
                     if length == 1:
                         chosen = fits if counted is None else np.zeros(len(fits), dtype=bool)
@@ -135,7 +135,7 @@ def _counts(texts: DataFrame, longest: int, wanted: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _Names()
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SCANNED):
                 words, lengths = _phrases(piece, longest)
                 langs, rows = piece.column("lang"), words.rows
                 yield pa.RecordBatch.from_arrays([langs, pa.nulls(len(piece), pa.string()), pa.array(words.counts)], names=["lang", "phrase", "n"])
