@@ -57,3 +57,56 @@ def test_sales_checks_on_made_up_rows(spark):
     assert Counter(r.check_name for r in failing(sales, V.sales_rules(as_of)).collect()) == expected
     # Without any product every line fails, also one without a product number.
     assert _counts(V.suite_sales(sales, products.limit(0), customers, as_of))["product_reference"] == 9
+
+
+def test_product_checks_on_made_up_rows(spark):
+    products = spark.createDataFrame([
+        ("P1", "Road bike", "Road", 10, D(2024, 1, 1), None), ("P2", "Helmet ", "Other", 0, D(2024, 1, 1), D(2023, 12, 31)),
+        ("P3", None, " Road", -1, None, D(2024, 1, 1)), ("P4", "Tube", None, None, D(2024, 1, 1), D(2024, 1, 1)),
+    ], "prd_key STRING, prd_nm STRING, prd_line STRING, prd_cost INT, prd_start_dt DATE, prd_end_dt DATE")
+    sales = spark.createDataFrame([("P1",), ("P9",), ("P9",), ("P8",), (None,)], "sls_prd_key STRING")
+    expected = {"name_whitespace": 1, "line_whitespace": 1, "cost_invalid": 2, "inverted_dates": 1}
+    assert _counts(V.suite_products(products, sales)) == expected | {"sales_product_reference": 3}
+    # One product without a number makes every reference unknown, which no check counts.
+    unnamed = products.unionAll(products.limit(1).withColumn("prd_key", F.lit(None).cast("string")))
+    assert _counts(V.suite_products(unnamed, sales))["sales_product_reference"] == 0
+
+
+def test_demographic_checks_on_made_up_rows(spark):
+    people = spark.createDataFrame([
+        ("AW1", D(1980, 5, 5), "Female"), ("NASAW1", D(1899, 12, 31), "Male"), ("AW7", D(2025, 1, 8), "F"),
+        (" ", D(1900, 1, 1), None), (None, None, "Unknown"), ("AW1", D(2025, 1, 7), "Male"),
+    ], "cid STRING, bdate DATE, gen STRING")
+    customers = spark.createDataFrame([("AW1",), ("AW2",)], "cst_key STRING")
+    assert _counts(V.suite_demographics(people, customers, F.lit("2025-01-07").cast("date"))) == {
+        "customer_reference": 3, "unrecognised_id": 2, "residual_prefix": 1, "future_birth_date": 1,
+        "pre_1900_birth_date": 1, "gender_domain": 2, "blank_id": 2}
+
+
+def test_location_checks_on_made_up_rows(spark):
+    loaded = dt.datetime(2025, 1, 7)
+    places = spark.createDataFrame([
+        ("AW1", "Germany", loaded), ("AW-1", "usa", loaded), ("AW2", " ", None), ("AW3", None, loaded), (None, "de", loaded),
+    ], "cid STRING, cntry STRING, _silver_loaded_at TIMESTAMP_NTZ")
+    customers = spark.createDataFrame([("AW1",), ("AW2",)], "cst_key STRING")
+    assert _counts(V.suite_locations(places, customers)) == {
+        "customer_reference": 2, "residual_dash": 1, "country_unnormalised": 4, "audit_time": 1}
+
+
+def test_category_checks_on_made_up_rows(spark):
+    loaded = dt.datetime(2025, 1, 7)
+    categories = spark.createDataFrame([
+        ("Bikes", "Road", "Yes", loaded), ("Bikes ", " Road", "No", loaded), (None, None, "yes", None), ("Toys", "Kites", " No", loaded),
+    ], "cat STRING, subcat STRING, maintenance STRING, _silver_loaded_at TIMESTAMP_NTZ")
+    assert _counts(V.suite_categories(categories)) == {
+        "cat_whitespace": 1, "subcat_whitespace": 1, "maintenance_whitespace": 1, "cat_domain": 3, "subcat_null": 1,
+        "maintenance_domain": 2, "audit_time": 1}
+
+
+def test_star_checks_on_made_up_rows(spark):
+    fact = spark.createDataFrame([(1, 1), (1, -1), (7, 2), (7, None), (None, 1)], "product_key BIGINT, customer_key BIGINT")
+    products = spark.createDataFrame([(1,), (1,), (1,), (2,)], "product_key BIGINT")
+    customers = spark.createDataFrame([(1,), (2,)], "customer_key BIGINT")
+    assert _counts(V.suite_gold(fact, products, customers)) == {
+        "fact_product_reference": 2, "fact_customer_reference": 1, "fact_product_key_null": 1, "fact_customer_key_null": 1,
+        "dim_products_key_unique": 2, "dim_customers_key_unique": 0}
