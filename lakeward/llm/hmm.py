@@ -17,10 +17,11 @@ STATES = 8
 
 @dataclass
 class Counts:
-    """Expected uses of each transition and of each symbol in each state."""
+    """Expected uses of each transition and of each symbol in each state, and the log-likelihood."""
 
     moves: np.ndarray
     symbols: np.ndarray
+    log: float
 
 
 class HMM:
@@ -63,7 +64,7 @@ class HMM:
         symbols = np.stack(
             [np.bincount(flat, weights=forward[:, :, k].ravel(), minlength=len(self.emit))[:-1] for k in range(STATES)], axis=1
         )
-        return Counts(total, symbols)
+        return Counts(total, symbols, float(np.log(scale).sum(dtype=np.float64)))
 
     def update(self, counts: Counts) -> None:
         moves = counts.moves + 0.1

@@ -14,7 +14,8 @@ MAX_SAMPLE_BYTES = 16_384
 PARTS, PART_CHARS = 8, 1024
 
 
-def _excerpt(text: Column) -> Column:
+def excerpt(text: Column) -> Column:
+    """The text, or parts from all over it where it is long."""
     start = lambda i: F.floor((F.length(text) - PART_CHARS) * i / (PARTS - 1)).cast("int") + 1
     parts = [F.substring(text, start(i), F.lit(PART_CHARS)) for i in range(PARTS)]
     return F.when(F.octet_length(text) <= MAX_SAMPLE_BYTES, text).otherwise(F.concat(*parts))
@@ -44,7 +45,7 @@ def labelled_sample(
     texts = documents.select(F.col(quoted(key)).alias("id"), F.col(quoted(text)).cast("string").alias("text"))
     found = (
         texts.where("text is not null").join(F.broadcast(chosen), "id")  # at most `size` rows
-        .withColumn("text", _excerpt(F.col("text")))
+        .withColumn("text", excerpt(F.col("text")))
         .toArrow()
     )
     ids = np.array(found["id"].to_pylist())

@@ -3,7 +3,7 @@
 Frequent words are symbols of the model; all others are known by their ending, and by how
 often they occur among words of that ending. Word counts are grouped over the whole corpus.
 Training starts on a sample; then each Baum-Welch round adds up expected counts from every
-partition.
+partition, until the likelihood settles.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.hmm import HMM, STATES, Counts, cut
+from lakeward.llm.labelled import excerpt
 from lakeward.llm.text_arrays import NOT_SPACE, quoted, slices, spare_name, split_words, with_text_columns
 from lakeward.session import materialize
 
@@ -24,7 +26,10 @@ COMMON = 1e-6
 #: ... and those with this share are symbols of the model (at most 100,000), if seen 5 times.
 SYMBOL = 1e-5
 ENDINGS = 256
-SAMPLE, SAMPLE_ROUNDS, ROUNDS = 1000, 15, 2
+#: Distinct texts that the states are first told apart on, and the rounds for that.
+SAMPLE, SAMPLE_ROUNDS = 1000, 15
+#: Rounds over all texts end when one raises the log-likelihood by less than this share.
+SETTLED = 0.005
 END = np.uint64(1)  # stands for the end of a text
 #: Words that a task counts before it hands them on.
 HELD_WORDS = 1 << 20
@@ -93,40 +98,59 @@ class Vocabulary:
         return np.where(symbol < 0, self.n_frequent + endings, symbol), np.where(found, self.n[place], -1)
 
 
+def first_sample(source: DataFrame) -> pa.Array:
+    """SAMPLE distinct texts, long ones in parts. Only hashes are sorted; then the texts of the least are fetched."""
+    hashed = source.select(F.xxhash64("text").alias("hash"), "text")
+    least = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE)
+    chosen = hashed.join(F.broadcast(least), "hash", "left_semi").select("hash", excerpt(F.col("text")).alias("text"))
+    texts = chosen.dropDuplicates(["hash"]).orderBy("hash").toArrow()["text"]
+    return pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
+
+
 def train(documents: DataFrame, text: str, vocabulary: Vocabulary) -> HMM:
     """Baum-Welch: rounds on a sample to tell the states apart, then rounds over all documents."""
     source = documents.select(F.col(quoted(text)).cast("string").alias("text")).where("text is not null")
     context = documents.sparkSession.sparkContext
     model = HMM(vocabulary.weights)
-    sample = [r[0] for r in source.where(F.octet_length("text") < 16_384).orderBy(F.xxhash64("text"), "text").limit(SAMPLE).collect()]
-    segments = _segments(pa.array(sample, pa.string()), vocabulary)
-    for _ in range(SAMPLE_ROUNDS if len(segments) else 0):
+    segments = _segments(first_sample(source), vocabulary)
+    if not len(segments):
+        return model
+    for _ in range(SAMPLE_ROUNDS):
         model.update(model.expect(segments))
     shared_words = context.broadcast(vocabulary)
-    for _ in range(ROUNDS if len(segments) else 0):
-        shared = context.broadcast(model)
-
-        def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            moves, symbols = np.zeros((STATES, STATES)), np.zeros((shared_words.value.size, STATES))
-            for batch in batches:
-                for piece in slices(batch, "text"):
-                    counts = shared.value.expect(_segments(piece.column("text"), shared_words.value))
-                    moves += counts.moves
-                    symbols += counts.symbols
-            used = np.flatnonzero(symbols.sum(axis=1))
-            rows = np.concatenate([moves, symbols[used]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.arange(-STATES, 0), used]))] + [pa.array(np.ascontiguousarray(c)) for c in rows.T],
-                names=["symbol", *[f"s{k}" for k in range(STATES)]],
-            )
-
-        schema = "symbol long, " + ", ".join(f"s{k} double" for k in range(STATES))
-        summed = source.mapInArrow(expect, schema).groupBy("symbol").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)])
-        rows = summed.toPandas().to_numpy()
-        table = np.zeros((vocabulary.size + STATES, STATES))
-        table[rows[:, 0].astype(int) + STATES] = rows[:, 1:]
-        model.update(Counts(table[:STATES], table[STATES:]))
-    return model
+    before = -np.inf
+    while True:
+        counts = _expect_all(source, context.broadcast(model), shared_words)
+        model.update(counts)
+        if counts.log - before <= SETTLED * abs(counts.log):
+            return model
+        before = counts.log
+
+
+def _expect_all(source: DataFrame, model: Broadcast, vocabulary: Broadcast) -> Counts:
+    """Expected counts of all texts: one table for each task, summed by symbol."""
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moves, symbols, log = np.zeros((STATES, STATES)), np.zeros((vocabulary.value.size, STATES)), np.zeros((1, STATES))
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                counts = model.value.expect(_segments(piece.column("text"), vocabulary.value))
+                moves += counts.moves
+                symbols += counts.symbols
+                log[0, 0] += counts.log
+        used = np.flatnonzero(symbols.sum(axis=1))
+        rows = np.concatenate([log, moves, symbols[used]])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([np.arange(-STATES - 1, 0), used]))] + [pa.array(np.ascontiguousarray(c)) for c in rows.T],
+            names=["symbol", *[f"s{k}" for k in range(STATES)]],
+        )
+
+    schema = "symbol long, " + ", ".join(f"s{k} double" for k in range(STATES))
+    summed = source.mapInArrow(expect, schema).groupBy("symbol").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(STATES)])
+    rows = summed.toPandas().to_numpy()
+    table = np.zeros((vocabulary.value.size + STATES + 1, STATES))  # the log-likelihood, the transitions, the symbols
+    table[rows[:, 0].astype(int) + STATES + 1] = rows[:, 1:]
+    return Counts(table[1 : STATES + 1], table[STATES + 1 :], table[0, 0])
 
 
 def _segments(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
