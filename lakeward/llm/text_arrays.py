@@ -135,18 +135,20 @@ def quoted(name: str) -> str:
 
 
 def with_text_columns(
-    frame: DataFrame, text: str, compute: Callable[[pa.Array], list[pa.Array]], fields: str, keep: list[str] | None = None
+    frame: DataFrame, text: str, compute: Callable[..., list[pa.Array]], fields: str, keep: list[str] | None = None,
+    given: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add columns that ``compute`` derives from whole texts, slice by slice.
 
     ``fields`` is a DDL string naming them. ``keep`` lists the input columns to return, all
-    by default; those that have the name of a new column are dropped.
+    by default; those that have the name of a new column are dropped. ``compute`` also gets the
+    columns ``given``, which are not returned.
     """
     new = StructType.fromDDL(fields)
     names = {f.name.lower() for f in new}
-    kept = [c for c in (frame.columns if keep is None else keep) if c.lower() not in names]
+    kept = [c for c in (frame.columns if keep is None else keep) if c.lower() not in names and c not in given]
     alias = spare_name([*frame.columns, *new.names], "text_in")
-    source = frame.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(text)).cast("string").alias(alias))
+    source = frame.select(*[F.col(quoted(c)) for c in [*kept, *given]], F.col(quoted(text)).cast("string").alias(alias))
     schema = StructType([source.schema[c] for c in kept] + list(new))
     same = kept.index(text) if text in kept else -1
     if same >= 0 and dict(frame.dtypes)[text] == "string":  # send the text once
@@ -156,7 +158,7 @@ def with_text_columns(
         for batch in batches:
             for piece in slices(batch, alias):
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column(c) for c in kept] + compute(piece.column(alias)), names=schema.names
+                    [piece.column(c) for c in kept] + compute(*[piece.column(c) for c in (alias, *given)]), names=schema.names
                 )
 
     return source.mapInArrow(run, schema)
