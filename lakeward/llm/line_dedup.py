@@ -22,6 +22,8 @@ CROWDED = 60
 FINER = 16
 #: Values of a coarse hash that picks lines before a shuffle, which bounds what is broadcast.
 COARSE = 1 << 20
+#: Lines with more than this part of all lines (so fewer than 1,000) are each dealt over 64 tasks.
+MOST_COMMON, DEALT = 1000, 64
 
 
 def _keys(line: Column, length: Column, windows: int) -> Column:
@@ -35,8 +37,8 @@ def _keys(line: Column, length: Column, windows: int) -> Column:
 
 def _members(lines: DataFrame, windows: int) -> DataFrame:
     """Keys of each line at its own length, and (longer) at the length of lines one shorter."""
-    own = F.explode(_keys(F.col("line"), F.col("length"), windows)).alias("key")
-    shorter = F.explode(_keys(F.col("line"), F.col("length") - 1, windows)).alias("key")
+    own = F.posexplode(_keys(F.col("line"), F.col("length"), windows)).alias("window", "key")
+    shorter = F.posexplode(_keys(F.col("line"), F.col("length") - 1, windows)).alias("window", "key")
     return lines.select("id", own, F.lit(False).alias("longer")).unionAll(lines.select("id", shorter, F.lit(True).alias("longer")))
 
 
@@ -55,18 +57,39 @@ def _later(shared: DataFrame, lines: DataFrame) -> DataFrame:
     return pairs.select(F.col("id_b").alias("id")).distinct()
 
 
-def _later_by_character(lines: DataFrame) -> DataFrame:
-    """The same for lines that differ from many others in one small part: keys leave out one character."""
-    places = "transform(sequence(1, length), j -> xxhash64({0}substring(line, 1, j - 1), substring(line, j + 1)))"
-    replaced = lines.select("id", "born", F.explode(F.array_distinct(F.expr(places.format("length, j, ")))).alias("key"))
-    first = replaced.groupBy("key").agg(F.min("born").alias("first"), F.count("*").alias("n")).where("n > 1")
-    swapped = replaced.join(first, "key").where(F.col("born") > F.col("first")).select("id")
-    without = "transform(sequence(1, length), j -> xxhash64(concat(substring(line, 1, j - 1), substring(line, j + 1))))"
-    longer = lines.select(F.col("id").alias("id_b"), F.col("born").alias("born_b"), F.explode(F.array_distinct(F.expr(without))).alias("key"))
-    added = lines.select("id", "born", F.xxhash64("line").alias("key")).join(longer, "key")
+def _later_by_character(shared: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same for keys that many lines have: these lines differ only in one window of FINER.
+
+    The window's text without one character is the key now, so the work grows with the window's
+    length and the number of lines, not with their pairs.
+    """
+    length = F.col("length") - F.col("longer").cast("int")  # the one that the key was made for
+    start, stop = (F.floor(length * (F.col("window") + i) / FINER).cast("int") for i in (0, 1))
+    inner = F.expr("substring(line, start + 1, wide)")
+    rows = shared.join(lines, "id").withColumns({"start": start, "wide": F.col("length") - length + stop - start}).withColumn("inner", inner)
+    spots = lambda made: F.explode(F.array_distinct(F.expr(f"transform(sequence(1, wide), j -> xxhash64(key, {made}))"))).alias("spot")
+
+    own, longer = rows.where("not longer"), rows.where("longer")
+    replaced = own.where("wide > 0").select("id", "born", spots("j, substring(inner, 1, j - 1), substring(inner, j + 1)"))
+    first = replaced.groupBy("spot").agg(F.min("born").alias("first"), F.count("*").alias("n")).where("n > 1")
+    swapped = replaced.join(first, "spot").where(F.col("born") > F.col("first")).select("id")
+    without = spots("concat(substring(inner, 1, j - 1), substring(inner, j + 1))")
+    longer = longer.select(F.col("id").alias("id_b"), F.col("born").alias("born_b"), without)
+    added = own.select("id", "born", F.xxhash64("key", "inner").alias("spot")).join(longer, "spot")
     return swapped.unionAll(added.select(F.when(F.col("born") < F.col("born_b"), F.col("id_b")).otherwise(F.col("id")).alias("id"))).distinct()
 
 
+def _spread(lines: DataFrame, repeated: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``lines`` joined to ``repeated`` by id; very common lines are dealt over many tasks."""
+    least = (distinct.agg(F.sum("n")).first()[0] or 0) / MOST_COMMON
+    common = distinct.where(F.col("n") > least).select("id", F.lit(True).alias("common"))  # fewer than MOST_COMMON
+    dealt = F.when(F.col("common"), F.pmod(F.xxhash64("doc", "hash", "place"), F.lit(DEALT)).cast("int")).otherwise(0)
+    every = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(DEALT - 1))).otherwise(F.array(F.lit(0)))
+    left = lines.join(F.broadcast(common), "id", "left").withColumn("part", dealt).drop("common")
+    right = repeated.join(F.broadcast(common), "id", "left").withColumn("part", F.explode(every)).drop("common")
+    return left.join(right, ["id", "part"])
+
+
 def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "doc_id", keep: list[str] | None = None, min_chars: int | None = None) -> DataFrame:
     """Cut repeated lines from the texts and add n_lines and n_lines_removed.
 
@@ -103,12 +126,12 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     crowded = lambda rows: near.join(rows.where(F.col("n") > CROWDED).select("id").distinct(), "id", "left_semi")
     finer = materialize(_shared(_members(crowded(shared), FINER)), "shared-segments")
     later = _later(shared.where(F.col("n") <= CROWDED), near).unionAll(_later(finer.where(F.col("n") <= CROWDED), near))
-    later = later.unionAll(_later_by_character(crowded(finer))).distinct().withColumn("near", F.lit(True))
+    later = later.unionAll(_later_by_character(finer.where(F.col("n") > CROWDED), near)).distinct().withColumn("near", F.lit(True))
 
     # Of a line that only repeats, the first stays; one that is near an earlier line goes everywhere.
     repeated = distinct.join(later, "id", "left").where("n > 1 or near").select("id", F.when(F.col("near").isNull(), F.col("born")).alias("first"))
     gone = (
-        lines.select("id", "doc", "hash", "place").join(repeated, "id").where(F.col("first").isNull() | (F.col("first") != born))
+        _spread(lines.select("id", "doc", "hash", "place"), repeated, distinct).where(F.col("first").isNull() | (F.col("first") != born))
         .groupBy("doc", "hash").agg(F.collect_set("place").alias("gone"))
     )
     spare = {c: spare_name([*documents.columns, *results], c) for c in ("doc", "hash", "gone", "pieces")}
