@@ -73,21 +73,20 @@ def dense_keys(
     into enough buckets for at most MAX_TASK_ROWS rows each, positioned inside their
     sorted bucket, and shifted by the row count of all earlier buckets.
     """
-    spark = df.sparkSession
     columns = df.columns
     rows, total = materialize_counted(df, "unnumbered")
     frozen = _freeze_ranges(rows, order, _bucket_count(rows, buckets, total))
     counts = sorted(
         (r[0], r[1]) for r in frozen.groupBy(_PART).count().collect()
     )
-    offsets, running = [], 0
+    offsets, running = {}, 0
     for part, n in counts:
-        offsets.append((part, running))
+        offsets[part] = running
         running += n
-    offset_df = spark.createDataFrame(offsets, f"{_PART} INT, _nb_offset BIGINT")
-    numbered = frozen.join(F.broadcast(offset_df), _PART, "left").withColumn(
-        name, (F.col("_nb_offset") + F.col(_POS) + F.lit(1)).cast("bigint")
-    )
+    # The offsets are a literal, not a joined table: so Spark still knows how small the result is
+    # and can broadcast it in later joins.
+    by_part = F.lit([offsets.get(part, 0) for part in range(max(offsets, default=0) + 1)]).cast("array<bigint>")
+    numbered = frozen.withColumn(name, by_part[F.col(_PART)] + F.col(_POS) + F.lit(1))
     return numbered.select(name, *columns)
 
 

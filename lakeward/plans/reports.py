@@ -33,8 +33,10 @@ def star_join(fact: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Data
         F.col("customer_key").alias("_ck"), "customer_id", "country", "gender", "marital_status",
     )
     # Key -1 (unknown member) never matches: those rows are spread, not piled on one task.
-    joined = left_join_spread(fact, "product_key", prod, "_pk", never_match=[-1])
-    joined = left_join_spread(joined, "customer_key", cust, "_ck", never_match=[-1])
+    # Customers come first: their attributes are short, so less moves with the rows to the next join.
+    rows = fact.select("order_number", "order_date", "sales_amount", "quantity", "price", "product_key", "customer_key")
+    joined = left_join_spread(rows, "customer_key", cust, "_ck", never_match=[-1])
+    joined = left_join_spread(joined, "product_key", prod, "_pk", never_match=[-1])
     return joined.select(
         "order_number", "order_date", "sales_amount", "quantity", "price", "product_key",
         "product_number", "product_name", "category", "subcategory", "product_line",

@@ -94,3 +94,10 @@ def test_star_does_not_depend_on_partitioning(spark, data_dir):
         assert snapshot() == baseline
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_a_small_numbered_table_is_broadcast(spark):
+    """Its size stays known, so a join with it does not move the other table."""
+    numbered = dense_keys(spark.range(50).withColumnRenamed("id", "a"), [asc("a")], "key", buckets=3)
+    plan = spark.range(1000).join(numbered, F.col("id") == F.col("key"), "left")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
