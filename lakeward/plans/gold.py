@@ -99,7 +99,10 @@ def fact_sales(sales: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame, ctx:
 
     ``carry`` names further columns of the customer dimension to add at the end.
     """
-    with_product = lookup_key(sales, "sls_prd_key", dim_prod, "product_number", "product_key")
+    # Only what the fact needs goes through the joins.
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
+                         "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
+    with_product = lookup_key(lines, "sls_prd_key", dim_prod, "product_number", "product_key")
     with_both = lookup_key(with_product, "sls_cust_id", dim_cust, "customer_id", "customer_key", carry=carry)
     return with_both.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from lakeward.plans import gold as G
-from lakeward.plans.silver import EmptySourceError, load_table
+from lakeward.plans.silver import EmptySourceError, clean_sales, load_table
 from lakeward.session import RunContext, scratch_path
 from lakeward.sources.store import TableStore
 from lakeward.sources.tables import read_source
@@ -95,3 +95,11 @@ def test_reports_read_the_published_star(spark, data_dir):
     before = store.current("gold", "dim_customers")
     jobs.dim_customers(spark, folder, store=store)
     assert store.exists("draft", "dim_customers") and before == store.current("gold", "dim_customers")
+
+
+def test_fact_joins_carry_only_what_the_fact_needs(spark, data_dir):
+    sales = clean_sales(read_source(spark, str(data_dir / "sf0.001"), "crm_sales_details"), CTX)
+    products = spark.createDataFrame([("p", 1)], "product_number STRING, product_key BIGINT")
+    customers = spark.createDataFrame([(1, 1)], "customer_id BIGINT, customer_key BIGINT")
+    plan = G.fact_sales(sales, products, customers, CTX)._jdf.queryExecution().executedPlan().toString()
+    assert "sls_due_dt" in plan and "_bronze_loaded_at" not in plan
