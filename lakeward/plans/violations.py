@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeward.operators.joins import not_in
 from lakeward.plans import suites as V
+from lakeward.session import materialize
 from lakeward.sources.store import TableStore
 
 #: The column that names a row of each checked table.
@@ -30,6 +31,17 @@ def sharing(df: DataFrame, key: str) -> DataFrame:
     return df.join(repeated, F.col(key).eqNullSafe(F.col("_repeated")), "left_semi")
 
 
+def unmatched_rows(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """Rows of ``df`` whose key is NOT IN the parent's keys.
+
+    Each distinct key is looked up once and the unmatched ones are stored. They are few as a rule,
+    so the rows that have them are found without moving the table.
+    """
+    keys = df.select(F.col(key).alias("_unmatched")).distinct()
+    strange = materialize(not_in(keys, "_unmatched", parent, parent_key), "unmatched")
+    return df.join(strange, F.col(key).eqNullSafe(F.col("_unmatched")), "left_semi")
+
+
 def violations(tables: dict[str, DataFrame], as_of: Column) -> dict[tuple[str, str], DataFrame]:
     """Failing rows with all their columns and ``check_name``, by (suite, table)."""
     cust, prd, sales = tables["crm_cust_info"], tables["crm_prd_info"], tables["crm_sales_details"]
@@ -39,7 +51,7 @@ def violations(tables: dict[str, DataFrame], as_of: Column) -> dict[tuple[str, s
         return df.withColumn("check_name", F.lit(name))
 
     def unmatched(df: DataFrame, key: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-        return named(not_in(df, key, parent, parent_key), name)
+        return named(unmatched_rows(df, key, parent, parent_key), name)
 
     repeated = sharing(cust, "cst_id")
     strangers = unmatched(demo, "cid", cust, "cst_key", "customer_reference")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward import jobs
 from lakeward.plans import suites as V
-from lakeward.plans.violations import failing, sharing
+from lakeward.plans.violations import failing, sharing, unmatched_rows
 
 D = dt.date
 # Checks whose scoreboard counts keys or surplus rows, while the listing has every row concerned.
@@ -110,3 +110,24 @@ def test_star_checks_on_made_up_rows(spark):
     assert _counts(V.suite_gold(fact, products, customers)) == {
         "fact_product_reference": 2, "fact_customer_reference": 1, "fact_product_key_null": 1, "fact_customer_key_null": 1,
         "dim_products_key_unique": 2, "dim_customers_key_unique": 0}
+
+
+def test_rows_with_few_unmatched_keys_are_found_without_moving_the_table(spark):
+    sales = spark.range(20000).select(F.when(F.col("id") % 5000 == 0, -1 - F.col("id")).otherwise(F.col("id")).alias("k"), F.col("id").alias("line"))
+    parent = spark.range(20000).withColumnRenamed("id", "p")
+    found = unmatched_rows(sales, "k", parent, "p")
+    assert sorted(r.line for r in found.collect()) == [0, 5000, 10000, 15000]
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = unmatched_rows(sales, "k", parent, "p")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_unmatched_rows_follow_not_in(spark):
+    rows = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k INT")
+    parents = {"other": [(1,)], "null": [(1,), (None,)], "empty": []}
+    found = {n: sorted(str(r.k) for r in unmatched_rows(rows, "k", spark.createDataFrame(p, "p INT"), "p").collect()) for n, p in parents.items()}
+    assert found == {"other": ["2", "2"], "null": [], "empty": ["1", "2", "2", "None"]}
