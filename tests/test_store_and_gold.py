@@ -103,3 +103,29 @@ def test_fact_joins_carry_only_what_the_fact_needs(spark, data_dir):
     customers = spark.createDataFrame([(1, 1)], "customer_id BIGINT, customer_key BIGINT")
     plan = G.fact_sales(sales, products, customers, CTX)._jdf.queryExecution().executedPlan().toString()
     assert "sls_due_dt" in plan and "_bronze_loaded_at" not in plan
+
+
+def test_the_fact_is_dealt_to_its_places_without_what_can_be_added_later(spark):
+    class Plan:
+        """Takes the place of the store and keeps what it is given to write."""
+
+        def stage(self, layer, table, rows, **how):
+            self.rows, self.how = rows, how
+
+    names = "order_number STRING, order_date DATE, customer_key BIGINT, product_key BIGINT, customer_group SMALLINT"
+    fact = spark.createDataFrame([("SO1", dt.date(2024, 1, 5), 1, 1, 3), ("SO2", None, 2, -1, None)], names)
+    stamps, store = G.fact_stamps(CTX), Plan()
+    G.stage_fact(store, fact.withColumns(stamps), 2, 1, 2, stamps)
+    plan = store.rows._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan[plan.index("RebalancePartitions"):]
+    assert "order_month" in plan and not any(c in dealt for c in ("order_month", "_curve", *stamps))
+    assert store.how["defaults"] == stamps
+    rows = sorted(store.rows.select("order_number", "order_month", "customer_group").collect())
+    assert [tuple(r) for r in rows] == [("SO1", dt.date(2024, 1, 1), 3), ("SO2", None, 0)]
+
+
+def test_tables_are_stored_tightly(spark):
+    store = TableStore(spark, scratch_path(spark, "packed"))
+    path = store.write("silver", "t", spark.range(10).coalesce(1)).path
+    assert all(f.endswith(".zstd.parquet") or f.endswith(".zst.parquet") for f in spark.read.parquet(path).inputFiles())
+    assert store.read("silver", "t").count() == 10
